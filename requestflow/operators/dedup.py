@@ -46,9 +46,14 @@ def latest_per_key(
 
     Versions compare as stored (ISO text sorts in time order) and a null
     version ranks lowest.  Ties on the greatest version go to the given
-    tie-breakers, by default a fingerprint of the row.
+    tie-breakers; by default the most recently landed copy wins (when the
+    rows carry their landing file), then a fingerprint of the row decides.
     """
-    ties = list(tie_breakers) if tie_breakers is not None else [row_fingerprint(df).desc()]
+    if tie_breakers is None:
+        ties = [F.col(c).desc_nulls_last() for c in (LANDED_AT, LANDED_FILE) if c in df.columns]
+        ties.append(row_fingerprint(df).desc())
+    else:
+        ties = list(tie_breakers)
     return top_per_key(df, key, [F.col(version).desc_nulls_last(), *ties])
 
 
