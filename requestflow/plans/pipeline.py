@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from requestflow.functions.days import previous_day
 from requestflow.operators import metrics
 from requestflow.operators.clean import clean_rows
+from requestflow.operators.dedup import latest_per_key
 from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_unique
 from requestflow.operators.report import daily_report
-from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, upsert, upsert_latest
+from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, upsert
 from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from requestflow.sources.landing import archive, pending_files, read_landed
 from requestflow.sources.tables import TableStore
@@ -63,6 +64,30 @@ def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE) -> tup
     return version, store.read(raw, version).count()
 
 
+def apply_batch(
+    store: TableStore,
+    batch: DataFrame,
+    raw: str = RAW_TABLE,
+    version: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> int:
+    """Upsert a batch's latest row per key into the raw table and publish it.
+
+    The reduced batch feeds several branches of the upsert (the lookup, the
+    inserts, the null keys), so it is computed once and kept for the
+    duration of the write; if cached blocks are lost Spark recomputes them
+    from the batch's files, which stay in place until the upsert is
+    published.
+    """
+    target = store.read(raw)
+    latest = latest_per_key(align(batch, target.schema)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = upsert(target, latest, broadcast_rows=broadcast_rows, source_unique=True)
+        return store.publish(raw, merged, version=version)
+    finally:
+        latest.unpersist()
+
+
 def daily_load(
     store: TableStore,
     landing_dir: str,
@@ -82,8 +107,7 @@ def daily_load(
     try:
         checks = enforce(batch_checks(batch), "daily batch")
         store.create_if_absent(raw, RAW_SCHEMA)
-        target = store.read(raw)
-        version = store.publish(raw, upsert_latest(target, batch, broadcast_rows=broadcast_rows))
+        version = apply_batch(store, batch, raw, broadcast_rows=broadcast_rows)
     finally:
         batch.unpersist()
     moved = archive(spark, paths, landing_dir)

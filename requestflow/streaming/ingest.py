@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestflow.operators.quality import file_checks
-from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, upsert_latest
+from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS
+from requestflow.plans.pipeline import apply_batch
 from requestflow.schema import CHECK_SCHEMA, DAILY_GLOB, LANDED_FILE, LANDED_GLOB, RAW_SCHEMA
 from requestflow.sources import fs
 from requestflow.sources.tables import TableStore
@@ -85,12 +86,7 @@ def ingest_landed_files(
         if store.has_version(raw, version):
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
             return
-        target = store.read(raw)
-        store.publish(
-            raw,
-            upsert_latest(target, batch.drop(LANDED_FILE), broadcast_rows=broadcast_rows),
-            version=version,
-        )
+        apply_batch(store, batch.drop(LANDED_FILE), raw, version=version, broadcast_rows=broadcast_rows)
 
     query = (
         landed_stream(spark, landing_dir, pattern, archive_dir)
