@@ -79,3 +79,25 @@ def current_rows(
         row_fingerprint(feed).desc(),
     ]
     return top_per_key(feed, key, order)
+
+
+def latest_in_file_order(
+    rows: DataFrame,
+    position: Sequence[str],
+    file_col: str = LANDED_FILE,
+    key: str = KEY,
+    version: str = VERSION,
+) -> DataFrame:
+    """The batch that applying several files one by one amounts to.
+
+    Applying files in order -- each reduced to its latest row per key and
+    upserted, the later file winning -- is the same as one upsert of: for
+    every key, the newest row of the last file holding it; and for null
+    keys, which never match, one row per file.  ``position`` orders the
+    files (e.g. landing time, then name).
+    """
+    by_position = [F.col(c).desc_nulls_last() for c in position]
+    newest = [F.col(version).desc_nulls_last(), row_fingerprint(rows).desc()]
+    keyed = top_per_key(rows.where(F.col(key).isNotNull()), key, [*by_position, *newest])
+    nullkey = top_per_key(rows.where(F.col(key).isNull()), file_col, newest)
+    return keyed.unionByName(nullkey)

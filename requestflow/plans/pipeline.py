@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from requestflow.functions.days import previous_day
 from requestflow.operators import metrics
 from requestflow.operators.clean import clean_rows
-from requestflow.operators.dedup import latest_per_key
+from requestflow.operators.dedup import latest_in_file_order, latest_per_key
 from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_unique
 from requestflow.operators.report import daily_report
 from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, upsert
-from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
+from requestflow.schema import LANDED_FILE, RAW_COLUMNS, RAW_SCHEMA
 from requestflow.sources.landing import archive, pending_files, read_landed
 from requestflow.sources.tables import TableStore
 
@@ -60,7 +60,10 @@ def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE) -> tup
     """
     store.create_if_absent(raw, RAW_SCHEMA)
     target = store.read(raw)
-    version = store.publish(raw, upsert(target, records.select(*RAW_COLUMNS)))
+    records = align(records, target.schema)
+    # Into an empty table every record is inserted: no join is needed.
+    merged = target.unionByName(records) if target.isEmpty() else upsert(target, records)
+    version = store.publish(raw, merged)
     return version, store.read(raw, version).count()
 
 
@@ -70,9 +73,15 @@ def apply_batch(
     raw: str = RAW_TABLE,
     version: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    file_order: tuple[str, ...] | None = None,
 ) -> int:
     """Upsert a batch's latest row per key into the raw table and publish it.
 
+    Without ``file_order`` the batch is taken together: each key's newest
+    row wins, whatever file it came from.  With ``file_order`` (columns
+    ordering the batch's files, plus ``landed_file``) the result is that of
+    applying the files one by one in that order.
+
     The reduced batch feeds several branches of the upsert (the lookup, the
     inserts, the null keys), so it is computed once and kept for the
     duration of the write; if cached blocks are lost Spark recomputes them
@@ -80,7 +89,11 @@ def apply_batch(
     published.
     """
     target = store.read(raw)
-    latest = latest_per_key(align(batch, target.schema)).persist(StorageLevel.MEMORY_AND_DISK)
+    if file_order:
+        reduced = latest_in_file_order(batch, file_order)
+    else:
+        reduced = latest_per_key(batch)
+    latest = align(reduced, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged = upsert(target, latest, broadcast_rows=broadcast_rows, source_unique=True)
         return store.publish(raw, merged, version=version)
@@ -107,7 +120,7 @@ def daily_load(
     try:
         checks = enforce(batch_checks(batch), "daily batch")
         store.create_if_absent(raw, RAW_SCHEMA)
-        version = apply_batch(store, batch, raw, broadcast_rows=broadcast_rows)
+        version = apply_batch(store, batch.drop(LANDED_FILE), raw, broadcast_rows=broadcast_rows)
     finally:
         batch.unpersist()
     moved = archive(spark, paths, landing_dir)

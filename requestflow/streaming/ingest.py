@@ -1,17 +1,20 @@
 """Structured Streaming over the landing folder.
 
 Both streams read landed JSON Lines files with the declared record schema,
-one file per micro-batch in arrival order (``maxFilesPerTrigger=1``; the
-file source orders by modification time), and record their progress in a
-checkpoint, so a restart resumes at the first unconsumed file and never
-repeats one.  ``trigger(availableNow=True)`` consumes what is there and
-stops, which suits a scheduled job; the same code runs continuously with a
-processing-time trigger.
-
-Each file is one batch because the order of files matters: under the
-"source always wins" upsert rule, a late file's older rows must overwrite
-the newer rows that landed before it, exactly as when the file is applied
-on its own.
+in arrival order (the file source orders by modification time, i.e. landing
+time), and record their progress in a checkpoint, so a restart resumes at
+the first unconsumed file and never repeats one.
+``trigger(availableNow=True)`` consumes what is there and stops, which suits
+a scheduled job; the same code runs continuously with a processing-time
+trigger.
+
+The order of files matters: under the "source always wins" upsert rule, a
+late file's older rows must overwrite the newer rows that landed before it,
+exactly as when the file is applied on its own.  The ingest therefore
+either takes one file per micro-batch, or -- the default -- every pending
+file at once, reduced with ``latest_in_file_order`` to exactly the batch
+that applying them one by one amounts to.  The second rewrites the raw
+table once per trigger instead of once per file.
 
 ``foreachBatch`` may run a batch again after a failure.  The ingest writes
 raw-table version ``base + batch_id + 1`` and skips a batch whose version
@@ -37,19 +40,26 @@ from requestflow.sources.tables import TableStore
 log = logging.getLogger(__name__)
 
 
+LANDED_TIME = "_landed_time"
+
+
 def landed_stream(
-    spark: SparkSession, landing_dir: str, pattern: str, archive_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    pattern: str,
+    archive_dir: str | None = None,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """Landed files as a stream, one file per micro-batch, with ``landed_file``."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("mode", "FAILFAST")
-    )
+    """Landed files as a stream with ``landed_file`` and the file's landing time."""
+    reader = spark.readStream.schema(RAW_SCHEMA).option("mode", "FAILFAST")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.json(f"{landing_dir.rstrip('/')}/{pattern}").withColumn(
-        LANDED_FILE, F.col("_metadata.file_name")
+    return (
+        reader.json(f"{landing_dir.rstrip('/')}/{pattern}")
+        .withColumn(LANDED_FILE, F.col("_metadata.file_name"))
+        .withColumn(LANDED_TIME, F.col("_metadata.file_modification_time"))
     )
 
 
@@ -72,11 +82,14 @@ def ingest_landed_files(
     pattern: str = DAILY_GLOB,
     archive_dir: str | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    files_per_batch: int | None = None,
 ) -> int | None:
     """Upsert each newly landed daily file into the raw table, once, in landing order.
 
     The raw table must exist (seeded by the backfill).  Runs until the files
     present are consumed; returns the raw table's current version.
+    ``files_per_batch`` caps the files per micro-batch (``None``: all
+    pending files); the result is the same either way.
     """
     spark = store.spark
     base = _base_version(spark, checkpoint_dir, store, raw)
@@ -86,10 +99,17 @@ def ingest_landed_files(
         if store.has_version(raw, version):
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
             return
-        apply_batch(store, batch.drop(LANDED_FILE), raw, version=version, broadcast_rows=broadcast_rows)
+        apply_batch(
+            store,
+            batch,
+            raw,
+            version=version,
+            broadcast_rows=broadcast_rows,
+            file_order=(LANDED_TIME, LANDED_FILE),
+        )
 
     query = (
-        landed_stream(spark, landing_dir, pattern, archive_dir)
+        landed_stream(spark, landing_dir, pattern, archive_dir, files_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/stream")
         .trigger(availableNow=True)
@@ -117,7 +137,7 @@ def check_landed_files(
         target = f"{out_dir}/batch={batch_id}"
         if fs.exists(spark, f"{target}/_SUCCESS"):
             return
-        file_checks(batch).write.mode("append").parquet(target)
+        file_checks(batch.drop(LANDED_TIME)).write.mode("append").parquet(target)
 
     query = (
         landed_stream(spark, landing_dir, pattern)

@@ -139,14 +139,15 @@ def test_stream_ingest_applies_each_file_once_in_landing_order(spark):
     assert streets(store.read("raw_requests")) == ["bf-null", "d1-C", "d1-null", "d2-A-stale", "d2-A-stale", "d2-B", "d3-D"]
 
 
-def test_stream_ingest_equals_sequential_upserts(spark):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_stream_ingest_equals_sequential_upserts(spark, files_per_batch):
     base = fresh()
     landing = landing_with_files(base)
     store = seeded_store(spark, base, landing)
     raw = store.read("raw_requests")
     for day in (DAY1, DAY2):
         raw = spark.createDataFrame(upsert_latest(raw, spark.createDataFrame(day, RAW_SCHEMA)).collect(), RAW_SCHEMA)
-    ingest_landed_files(store, landing, os.path.join(base, "ckpt"))
+    ingest_landed_files(store, landing, os.path.join(base, "ckpt"), files_per_batch=files_per_batch)
     assert spark_rows(store.read("raw_requests")) == spark_rows(raw)
 
 
