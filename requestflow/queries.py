@@ -15,6 +15,8 @@ the clean step keeps each key's latest row with a valid creation time.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,9 @@ ARCHIVE_AS_OF = "2024-04-16T08:30:00"
 UPSERT_FILE = "requests_daily_2024-04-15.json"
 HISTORY_FIRST_DAY = "2024-03-31"
 HISTORY_LAST_DAY = "2024-04-29"
+BACKLOG_AS_OF = "2024-04-30T08:00:00"
+
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- inputs
@@ -90,12 +95,23 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ scans and filters
 
 
+def _report_failed_extracts(p: DataFrame) -> None:
+    # One row per failed extract: a handful at most.
+    for r in api.failed_extracts(p).collect():
+        log.warning("extract %s yields nothing; first bad page %s", r.extract_id, r.first_bad_page_id)
+
+
 def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return api.paged_api_scan(pages(spark, data_dir))
+    p = pages(spark, data_dir)
+    _report_failed_extracts(p)
+    return api.paged_api_scan(p)
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return api.json_scan(pages(spark, data_dir))
+    p = pages(spark, data_dir)
+    for r in api.malformed_pages(p).collect():
+        log.warning("page %s of extract %s is not one complete JSON array", r.page_id, r.extract_id)
+    return api.json_scan(p)
 
 
 def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +197,10 @@ def geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo_points_of(clean_table(spark, data_dir))
 
 
+def open_backlog(spark: SparkSession, data_dir: str, as_of=BACKLOG_AS_OF) -> DataFrame:
+    return metrics.open_backlog(clean_table(spark, data_dir), as_of)
+
+
 # --------------------------------------------------------------- report
 
 
@@ -292,7 +312,9 @@ def refresh_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every successful API extract as one JSON Lines file; list the files landed."""
     landing = run_dir(spark, "landing")
-    lines, files = api.extract_files(pages(spark, data_dir))
+    p = pages(spark, data_dir)
+    _report_failed_extracts(p)
+    lines, files = api.extract_files(p)
     files = files.persist()
     land_json_lines(spark, lines, landing)
     return files

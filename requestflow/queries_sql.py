@@ -338,6 +338,16 @@ FROM daily_last d LEFT JOIN copies k ON d.sr_number = k.sr_number,
 UNION ALL
 SELECT {_RAW} FROM null_daily"""
 
+OPEN_BACKLOG_SQL = f"""
+WITH {_CLEAN_CTE},
+o AS (
+  SELECT sr_type, date_diff('day', CAST(created_date AS DATE), DATE '2024-04-30') AS age
+  FROM clean WHERE closed_date IS NULL),
+g AS (SELECT sr_type, count(*)::BIGINT AS n, sum(age)::BIGINT AS s, max(age)::INTEGER AS mx FROM o WHERE age >= 0 GROUP BY sr_type)
+SELECT sr_type, n AS open_requests, (sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0)::DOUBLE AS avg_age_days,
+       mx AS max_age_days
+FROM g"""
+
 ORACLE_SQL = {
     "latest_per_key": LATEST_PER_KEY_SQL,
     "clean_projection": CLEAN_PROJECTION_SQL,
@@ -375,4 +385,5 @@ ORACLE_SQL = {
     "upsert_latest": UPSERT_LATEST_SQL,
     "daily_load": DAILY_LOAD_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
+    "open_backlog": OPEN_BACKLOG_SQL,
 }

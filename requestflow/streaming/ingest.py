@@ -125,11 +125,13 @@ def check_landed_files(
     out_dir: str,
     checkpoint_dir: str,
     pattern: str = LANDED_GLOB,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the four batch checks on every landed file as it arrives.
 
-    Check rows of batch ``b`` go to ``out_dir/batch=b``; the result is every
-    check row written so far.
+    Checks are computed per file (grouped by ``landed_file``), so a
+    micro-batch may hold any number of files.  Check rows of batch ``b`` go
+    to ``out_dir/batch=b``; the result is every check row written so far.
     """
     out_dir = out_dir.rstrip("/")
 
@@ -140,7 +142,7 @@ def check_landed_files(
         file_checks(batch.drop(LANDED_TIME)).write.mode("append").parquet(target)
 
     query = (
-        landed_stream(spark, landing_dir, pattern)
+        landed_stream(spark, landing_dir, pattern, files_per_batch=files_per_batch)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

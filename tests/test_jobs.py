@@ -151,17 +151,18 @@ def test_stream_ingest_equals_sequential_upserts(spark, files_per_batch):
     assert spark_rows(store.read("raw_requests")) == spark_rows(raw)
 
 
-def test_file_check_stream(spark):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_file_check_stream(spark, files_per_batch):
     base = fresh()
     landing = landing_with_files(base)
     ckpt = os.path.join(base, "ckpt")
     out = os.path.join(base, "checks")
-    checks = check_landed_files(spark, landing, out, ckpt)
+    checks = check_landed_files(spark, landing, out, ckpt, files_per_batch=files_per_batch)
     got = {(r.landed_file, r.check_name): (r.failing_rows, r.passed) for r in checks.collect()}
     assert len(got) == 12
     assert got[("requests_backfill_2024-01-13.json", "duplicate_sr_number")] == (2, False)
     assert got[("requests_daily_2024-01-13.json", "duplicate_sr_number")] == (0, True)
     # Restarting consumes nothing new and repeats nothing.
-    again = check_landed_files(spark, landing, out, ckpt)
+    again = check_landed_files(spark, landing, out, ckpt, files_per_batch=files_per_batch)
     assert again.count() == 12
     assert checks.where(F.col("landed_file").contains("tmp")).count() == 0

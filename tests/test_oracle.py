@@ -43,6 +43,7 @@ QUERY_OF = {
     "backfill": q.backfill,
     "upsert": q.upsert,
     "upsert_latest": q.upsert_latest,
+    "open_backlog": q.open_backlog,
 }
 
 
