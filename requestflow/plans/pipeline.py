@@ -58,12 +58,16 @@ def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE) -> tup
     Nothing is deduplicated, validated or cast.  Returns the published
     version and the raw table's row count after the load.
     """
-    store.create_if_absent(raw, RAW_SCHEMA)
-    target = store.read(raw)
-    records = align(records, target.schema)
-    # Into an empty table every record is inserted: no join is needed.
-    merged = target.unionByName(records) if target.isEmpty() else upsert(target, records)
-    version = store.publish(raw, merged)
+    if not store.exists(raw):
+        # A new table holding every record is what creating it empty and
+        # upserting into it gives; it is written once.
+        version = store.publish(raw, align(records, RAW_SCHEMA))
+    else:
+        target = store.read(raw)
+        records = align(records, target.schema)
+        # Into an empty table every record is inserted: no join is needed.
+        merged = target.unionByName(records) if target.isEmpty() else upsert(target, records)
+        version = store.publish(raw, merged)
     return version, store.read(raw, version).count()
 
 
@@ -74,6 +78,7 @@ def apply_batch(
     version: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     file_order: tuple[str, ...] | None = None,
+    annotate=None,
 ) -> int:
     """Upsert a batch's latest row per key into the raw table and publish it.
 
@@ -96,7 +101,7 @@ def apply_batch(
     latest = align(reduced, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged = upsert(target, latest, broadcast_rows=broadcast_rows, source_unique=True)
-        return store.publish(raw, merged, version=version)
+        return store.publish(raw, merged, version=version, annotate=annotate)
     finally:
         latest.unpersist()
 

@@ -20,6 +20,9 @@ table once per trigger instead of once per file.
 raw-table version ``base + batch_id + 1`` and skips a batch whose version
 is already published; the check stream writes one folder per batch id and
 skips one that is complete.  A retried batch therefore applies at most once.
+Consumed files move to the archive folder after their upsert is published;
+a retried batch moves whatever is still left, and reads nothing once its
+version exists, so moved files are never needed again.
 """
 
 from __future__ import annotations
@@ -35,31 +38,32 @@ from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS
 from requestflow.plans.pipeline import apply_batch
 from requestflow.schema import CHECK_SCHEMA, DAILY_GLOB, LANDED_FILE, LANDED_GLOB, RAW_SCHEMA
 from requestflow.sources import fs
+from requestflow.sources.landing import archive_to
 from requestflow.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 
 LANDED_TIME = "_landed_time"
+LANDED_PATH = "_landed_path"
+SOURCE_FILES = "_source_files"
 
 
 def landed_stream(
     spark: SparkSession,
     landing_dir: str,
     pattern: str,
-    archive_dir: str | None = None,
     files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Landed files as a stream with ``landed_file`` and the file's landing time."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("mode", "FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return (
         reader.json(f"{landing_dir.rstrip('/')}/{pattern}")
         .withColumn(LANDED_FILE, F.col("_metadata.file_name"))
         .withColumn(LANDED_TIME, F.col("_metadata.file_modification_time"))
+        .withColumn(LANDED_PATH, F.col("_metadata.file_path"))
     )
 
 
@@ -96,20 +100,34 @@ def ingest_landed_files(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = base + batch_id + 1
+        record = f"{store.path(raw, version)}/{SOURCE_FILES}"
         if store.has_version(raw, version):
+            # Applied before a failure: its data is in place and its files
+            # are listed in the version; only archiving may be left.
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
-            return
-        apply_batch(
-            store,
-            batch,
-            raw,
-            version=version,
-            broadcast_rows=broadcast_rows,
-            file_order=(LANDED_TIME, LANDED_FILE),
-        )
+            files = [r[0] for r in spark.read.json(record).collect()] if fs.exists(spark, record) else []
+        else:
+            # One row per file of the batch: a handful of paths.
+            files = [r[0] for r in batch.select(LANDED_PATH).distinct().collect()]
+            listing = spark.createDataFrame([(f,) for f in files], "path string")
+
+            def remember(staging: str) -> None:
+                listing.coalesce(1).write.json(f"{staging}/{SOURCE_FILES}")
+
+            apply_batch(
+                store,
+                batch.drop(LANDED_PATH),
+                raw,
+                version=version,
+                broadcast_rows=broadcast_rows,
+                file_order=(LANDED_TIME, LANDED_FILE),
+                annotate=remember,
+            )
+        if archive_dir:
+            archive_to(spark, files, archive_dir)
 
     query = (
-        landed_stream(spark, landing_dir, pattern, archive_dir, files_per_batch)
+        landed_stream(spark, landing_dir, pattern, files_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/stream")
         .trigger(availableNow=True)
@@ -139,7 +157,7 @@ def check_landed_files(
         target = f"{out_dir}/batch={batch_id}"
         if fs.exists(spark, f"{target}/_SUCCESS"):
             return
-        file_checks(batch.drop(LANDED_TIME)).write.mode("append").parquet(target)
+        file_checks(batch.drop(LANDED_TIME, LANDED_PATH)).write.mode("append").parquet(target)
 
     query = (
         landed_stream(spark, landing_dir, pattern, files_per_batch=files_per_batch)

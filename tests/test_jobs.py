@@ -127,16 +127,20 @@ def test_stream_ingest_applies_each_file_once_in_landing_order(spark):
     landing = landing_with_files(base)
     store = seeded_store(spark, base, landing)
     ckpt = os.path.join(base, "ckpt")
-    v1 = ingest_landed_files(store, landing, ckpt)
+    archive = os.path.join(base, "archive")
+    v1 = ingest_landed_files(store, landing, ckpt, archive_dir=archive)
     # File by file: the stale row of day 2 wins for A (it landed last).
     assert streets(store.read("raw_requests")) == ["bf-null", "d1-C", "d1-null", "d2-A-stale", "d2-A-stale", "d2-B"]
+    assert sorted(os.listdir(archive)) == ["requests_daily_2024-01-12.json", "requests_daily_2024-01-13.json"]
+    assert "requests_backfill_2024-01-13.json" in os.listdir(landing)
     # A run with no new file changes nothing.
-    assert ingest_landed_files(store, landing, ckpt) == v1
+    assert ingest_landed_files(store, landing, ckpt, archive_dir=archive) == v1
     # A new file is picked up on restart, and only it.
     write_file(landing, "requests_daily_2024-01-14.json",
                [record("D", "Light", "Open", "01-14T09:00", "01-14T09:00", street="d3-D")], time.time())
-    ingest_landed_files(store, landing, ckpt)
+    ingest_landed_files(store, landing, ckpt, archive_dir=archive)
     assert streets(store.read("raw_requests")) == ["bf-null", "d1-C", "d1-null", "d2-A-stale", "d2-A-stale", "d2-B", "d3-D"]
+    assert "requests_daily_2024-01-14.json" in os.listdir(archive)
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 1])
