@@ -1,4 +1,4 @@
-"""Reference SQL of the ready-made queries, for DuckDB over the same tables.
+"""Expected-result SQL of the ready-made queries, for DuckDB over the same tables.
 
 Each ``<NAME>_SQL`` constant states what the query of the same name in
 ``requestflow.queries`` returns, written independently in plain SQL over the

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Every query with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ QUERY_OF = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERY_OF))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     con = duck(sf001)
     got = q_rows = spark_rows(QUERY_OF[name](spark, sf001))
     want = duck_rows(con, ORACLE_SQL[name])
@@ -56,6 +56,6 @@ def test_matches_reference_sql(spark, sf001, name):
     assert q_rows == want
 
 
-def test_every_reference_sql_has_a_query_or_a_job():
+def test_every_expected_sql_has_a_query_or_a_job():
     jobs_only = {"daily_load", "incremental_file_ingest", "file_checks"}
     assert set(ORACLE_SQL) == set(QUERY_OF) | jobs_only
