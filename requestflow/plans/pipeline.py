@@ -136,9 +136,13 @@ def rebuild_clean(store: TableStore, raw_rows: DataFrame, clean: str = CLEAN_TAB
     """Rebuild the clean table from raw rows; promote only if keys are unique.
 
     The uniqueness check runs on the candidate files actually written.
-    Returns the published version and its row count.
+    Rows are sorted by creation time within each task before writing (no
+    extra shuffle), so every file's row groups cover narrow time ranges and
+    day filters on the published table skip most of them.  Returns the
+    published version and its row count.
     """
-    version = store.publish(clean, clean_rows(raw_rows), check=require_unique)
+    candidate = clean_rows(raw_rows).sortWithinPartitions("created_date")
+    version = store.publish(clean, candidate, check=require_unique)
     return version, store.read(clean, version).count()
 
 

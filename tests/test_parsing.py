@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from requestflow.functions.days import in_day
-from requestflow.functions.labels import count_label, long_date_label, percent_of_max, rank_color
+from requestflow.functions.labels import (
+    count_label,
+    iso_date_label,
+    iso_time_text,
+    long_date_label,
+    percent_of_max,
+    rank_color,
+)
 from requestflow.functions.parsing import days_between, parse_double, parse_timestamp, round_half_up_ratio
 
 TIMES = [
@@ -94,3 +101,13 @@ def test_labels(spark):
     assert row.c == "1,234,567"
     assert (row.p, row.q) == (29, 33)
     assert (row.c1, row.c7) == ("#1f4e63", "#8fbdd1")
+
+
+def test_iso_time_text_round_trips_through_the_parser(spark):
+    times = [dt.datetime(2024, 4, 5, 9, 30), dt.datetime(2024, 1, 15, 23, 59, 59, 999000), dt.datetime(2024, 3, 10, 2, 30, 0, 5000)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    rows = df.select(iso_time_text(F.col("t")).alias("s"), iso_date_label(F.to_date("t")).alias("d")).collect()
+    assert [r.s for r in rows] == ["2024-04-05T09:30:00.000", "2024-01-15T23:59:59.999", "2024-03-10T02:30:00.005"]
+    assert [r.d for r in rows] == ["2024-04-05", "2024-01-15", "2024-03-10"]
+    back = df.select(parse_timestamp(iso_time_text(F.col("t"))).alias("p")).collect()
+    assert [r.p for r in back] == times
