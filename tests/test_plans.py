@@ -55,3 +55,19 @@ def test_no_python_in_the_plan(spark, sf001, name):
     plan = executed(fn(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_report_day_bounds_reach_the_published_clean_table(spark, sf001):
+    import os
+    import tempfile
+
+    from requestflow.operators.dedup import current_rows
+    from requestflow.operators.report import daily_report
+    from requestflow.plans import pipeline
+    from requestflow.sources.tables import TableStore
+
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="requestflow-plan-"), "tables"))
+    pipeline.rebuild_clean(store, current_rows(q.feed(spark, sf001)))
+    plan = formatted(daily_report(store.read(pipeline.CLEAN_TABLE), "2024-04-15"))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("created_date" in line and "last_modified_date" in line for line in pushed)
