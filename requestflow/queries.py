@@ -35,6 +35,7 @@ from requestflow.operators.quality import (
     batch_checks as checks_of,
     batch_profile as profile_of,
     file_profiles as file_profiles_of,
+    stale_overwrites as stale_overwrites_of,
     uniqueness_profile as uniqueness_of,
 )
 from requestflow.operators.replay import replay_reports
@@ -253,6 +254,10 @@ def batch_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks_of(daily_batch(spark, data_dir))
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stale_overwrites_of(feed(spark, data_dir))
+
+
 def uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the raw table right after the backfill: every backfill row as received."""
     return uniqueness_of(backfill_records(spark, data_dir))

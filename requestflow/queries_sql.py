@@ -348,6 +348,23 @@ SELECT sr_type, n AS open_requests, (sign(s) * ((200 * abs(s) + n) // (2 * n)) /
        mx AS max_age_days
 FROM g"""
 
+STALE_OVERWRITES_SQL = """
+WITH per_file AS (
+  SELECT sr_number, landed_file, landed_at, max(last_modified_date) AS v
+  FROM request_feed WHERE sr_number IS NOT NULL GROUP BY ALL),
+cur AS (
+  SELECT sr_number, v AS current_version, landed_file AS current_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number ORDER BY landed_at DESC NULLS LAST, landed_file DESC NULLS LAST) AS rn
+    FROM per_file) WHERE rn = 1),
+new AS (
+  SELECT sr_number, v AS newest_version, landed_file AS newest_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number
+      ORDER BY v DESC NULLS LAST, landed_at DESC NULLS LAST, landed_file DESC NULLS LAST) AS rn
+    FROM per_file) WHERE rn = 1)
+SELECT sr_number, current_version, current_file, newest_version, newest_file
+FROM cur JOIN new USING (sr_number)
+WHERE newest_version IS NOT NULL AND (current_version IS NULL OR current_version < newest_version)"""
+
 ORACLE_SQL = {
     "latest_per_key": LATEST_PER_KEY_SQL,
     "clean_projection": CLEAN_PROJECTION_SQL,
@@ -386,4 +403,5 @@ ORACLE_SQL = {
     "daily_load": DAILY_LOAD_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "open_backlog": OPEN_BACKLOG_SQL,
+    "stale_overwrites": STALE_OVERWRITES_SQL,
 }

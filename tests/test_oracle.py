@@ -44,6 +44,7 @@ QUERY_OF = {
     "upsert": q.upsert,
     "upsert_latest": q.upsert_latest,
     "open_backlog": q.open_backlog,
+    "stale_overwrites": q.stale_overwrites,
 }
 
 
