@@ -68,7 +68,9 @@ def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE) -> tup
         # Into an empty table every record is inserted: no join is needed.
         merged = target.unionByName(records) if target.isEmpty() else upsert(target, records)
         version = store.publish(raw, merged)
-    return version, store.read(raw, version).count()
+    count = store.read(raw, version).count()
+    log.info("raw table %s version %s: %s rows after the backfill", raw, version, count)
+    return version, count
 
 
 def apply_batch(
@@ -143,7 +145,9 @@ def rebuild_clean(store: TableStore, raw_rows: DataFrame, clean: str = CLEAN_TAB
     """
     candidate = clean_rows(raw_rows).sortWithinPartitions("created_date")
     version = store.publish(clean, candidate, check=require_unique)
-    return version, store.read(clean, version).count()
+    count = store.read(clean, version).count()
+    log.info("clean table %s version %s: %s rows", clean, version, count)
+    return version, count
 
 
 def refresh_reporting(store: TableStore, clean: str = CLEAN_TABLE) -> dict[str, int]:

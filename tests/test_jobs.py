@@ -170,3 +170,23 @@ def test_file_check_stream(spark, files_per_batch):
     again = check_landed_files(spark, landing, out, ckpt, files_per_batch=files_per_batch)
     assert again.count() == 12
     assert checks.where(F.col("landed_file").contains("tmp")).count() == 0
+
+
+def test_a_retried_stream_batch_is_not_applied_twice_but_still_archives(spark):
+    from requestflow.streaming.ingest import SOURCE_FILES, _base_version
+
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    ckpt = os.path.join(base, "ckpt")
+    archive = os.path.join(base, "archive")
+    first = _base_version(spark, ckpt, store, "raw_requests")
+    # As if batch 0 had been published before a failure stopped the stream.
+    daily = sorted(os.path.join(landing, n) for n in os.listdir(landing) if n.startswith("requests_daily_") and n.endswith(".json"))
+    marker = spark.createDataFrame([record("Z", street="already-applied")], RAW_SCHEMA)
+    listing = spark.createDataFrame([("file:" + p,) for p in daily], "path string")
+    store.publish("raw_requests", marker, version=first + 1,
+                  annotate=lambda staging: listing.coalesce(1).write.json(f"{staging}/{SOURCE_FILES}"))
+    ingest_landed_files(store, landing, ckpt, archive_dir=archive)
+    assert streets(store.read("raw_requests")) == ["already-applied"]
+    assert sorted(os.listdir(archive)) == ["requests_daily_2024-01-12.json", "requests_daily_2024-01-13.json"]
