@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,25 @@ def row_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     return F.xxhash64(*cols)
 
 
+def row_position(df: DataFrame) -> list[Column] | None:
+    """Where each row sits in its Parquet files, or None for other inputs.
+
+    As a tie-breaker this is as deterministic as a fingerprint of the row
+    but reads no data column, so column pruning still reaches the scan.
+    """
+    cols = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        df.select(*cols).schema
+    except AnalysisException:
+        return None
+    return [c.asc() for c in cols]
+
+
+def last_tie_breakers(df: DataFrame) -> list[Column]:
+    """The final tie-breaker: row position when known, else a row fingerprint."""
+    return row_position(df) or [row_fingerprint(df).desc()]
+
+
 def top_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of every key under ``order``; null keys form one group."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -47,11 +67,12 @@ def latest_per_key(
     Versions compare as stored (ISO text sorts in time order) and a null
     version ranks lowest.  Ties on the greatest version go to the given
     tie-breakers; by default the most recently landed copy wins (when the
-    rows carry their landing file), then a fingerprint of the row decides.
+    rows carry their landing file), then the row's position in its files
+    (or, for other inputs, a fingerprint of the row) decides.
     """
     if tie_breakers is None:
         ties = [F.col(c).desc_nulls_last() for c in (LANDED_AT, LANDED_FILE) if c in df.columns]
-        ties.append(row_fingerprint(df).desc())
+        ties += last_tie_breakers(df)
     else:
         ties = list(tie_breakers)
     return top_per_key(df, key, [F.col(version).desc_nulls_last(), *ties])
@@ -76,7 +97,7 @@ def current_rows(
         F.col(landed_at).desc_nulls_last(),
         F.col(landed_file).desc_nulls_last(),
         F.col(version).desc_nulls_last(),
-        row_fingerprint(feed).desc(),
+        *last_tie_breakers(feed),
     ]
     return top_per_key(feed, key, order)
 
@@ -97,7 +118,7 @@ def latest_in_file_order(
     files (e.g. landing time, then name).
     """
     by_position = [F.col(c).desc_nulls_last() for c in position]
-    newest = [F.col(version).desc_nulls_last(), row_fingerprint(rows).desc()]
+    newest = [F.col(version).desc_nulls_last(), *last_tie_breakers(rows)]
     keyed = top_per_key(rows.where(F.col(key).isNotNull()), key, [*by_position, *newest])
     nullkey = top_per_key(rows.where(F.col(key).isNull()), file_col, newest)
     return keyed.unionByName(nullkey)

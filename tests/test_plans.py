@@ -71,3 +71,10 @@ def test_report_day_bounds_reach_the_published_clean_table(spark, sf001):
     plan = formatted(daily_report(store.read(pipeline.CLEAN_TABLE), "2024-04-15"))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any("created_date" in line and "last_modified_date" in line for line in pushed)
+
+
+@pytest.mark.parametrize("name", ["requests_by_ward", "daily_volume", "top_types", "daily_report"])
+def test_clean_table_queries_prune_unused_columns(spark, sf001, name):
+    plan = formatted(getattr(q, name)(spark, sf001))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("street_address" not in line and "owner_department" not in line for line in schemas)
