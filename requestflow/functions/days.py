@@ -41,7 +41,12 @@ def previous_day(as_of: str | dt.datetime) -> dt.date:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock instant as a ``timestamp_ntz`` literal.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_day(c: Column | str, day: str | dt.date) -> Column:
