@@ -23,7 +23,7 @@ from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_unique
 from requestflow.operators.report import daily_report
 from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, upsert
-from requestflow.schema import LANDED_FILE, RAW_COLUMNS, RAW_SCHEMA
+from requestflow.schema import LANDED_FILE, RAW_SCHEMA
 from requestflow.sources.landing import archive, pending_files, read_landed
 from requestflow.sources.tables import TableStore
 
