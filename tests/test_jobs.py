@@ -190,3 +190,18 @@ def test_a_retried_stream_batch_is_not_applied_twice_but_still_archives(spark):
     ingest_landed_files(store, landing, ckpt, archive_dir=archive)
     assert streets(store.read("raw_requests")) == ["already-applied"]
     assert sorted(os.listdir(archive)) == ["requests_daily_2024-01-12.json", "requests_daily_2024-01-13.json"]
+
+
+def test_command_line_runs_the_jobs(spark, capsys):
+    from requestflow.plans.cli import _parser, run
+
+    base = fresh()
+    landing = landing_with_files(base)
+    tables = os.path.join(base, "tables")
+    out = run(_parser().parse_args(["backfill", "--tables", tables, "--landing", landing]), spark)
+    assert out["raw_rows"] == 4
+    out = run(_parser().parse_args(["daily-run", "--tables", tables, "--landing", landing,
+                                    "--as-of", "2024-01-13T08:30:00"]), spark)
+    assert out["clean_rows"] == 3 and out["report_day"] == "2024-01-12"
+    out = run(_parser().parse_args(["report", "--tables", tables, "--day", "2024-01-12"]), spark)
+    assert out["report_version"] == 2
