@@ -38,7 +38,7 @@ from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS
 from requestflow.plans.pipeline import apply_batch
 from requestflow.schema import CHECK_SCHEMA, DAILY_GLOB, LANDED_FILE, LANDED_GLOB, RAW_SCHEMA
 from requestflow.sources import fs
-from requestflow.sources.landing import archive_to
+from requestflow.sources.landing import archive_to, landed_name
 from requestflow.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -61,12 +61,18 @@ def landed_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
         reader.json(f"{landing_dir.rstrip('/')}/{pattern}")
-        .withColumn(LANDED_FILE, F.col("_metadata.file_name"))
+        .withColumn(LANDED_FILE, landed_name())
         .withColumn(LANDED_TIME, F.col("_metadata.file_modification_time"))
         .withColumn(LANDED_PATH, F.col("_metadata.file_path"))
     )
 
 
+def _landing_entry(path: str) -> str:
+    """The landing entry a read file belongs to: itself, or its folder if it is a part."""
+    head, _, tail = path.rstrip("/").rpartition("/")
+    return head if tail.startswith("part-") else path
+
+
 def _base_version(spark: SparkSession, checkpoint_dir: str, store: TableStore, raw: str) -> int:
     """The raw version the stream started from, fixed on its first run."""
     marker = f"{checkpoint_dir.rstrip('/')}/_base_version"
@@ -108,7 +114,9 @@ def ingest_landed_files(
             files = [r[0] for r in spark.read.json(record).collect()] if fs.exists(spark, record) else []
         else:
             # One row per file of the batch: a handful of paths.
-            files = [r[0] for r in batch.select(LANDED_PATH).distinct().collect()]
+            # Landing entries (files, or folders of part files): a handful.
+            parts = [r[0] for r in batch.select(LANDED_PATH).distinct().collect()]
+            files = sorted({_landing_entry(p) for p in parts})
             listing = spark.createDataFrame([(f,) for f in files], "path string")
 
             def remember(staging: str) -> None:

@@ -205,3 +205,24 @@ def test_command_line_runs_the_jobs(spark, capsys):
     assert out["clean_rows"] == 3 and out["report_day"] == "2024-01-12"
     out = run(_parser().parse_args(["report", "--tables", tables, "--day", "2024-01-12"]), spark)
     assert out["report_version"] == 2
+
+
+def test_stream_ingest_reads_a_folder_of_parts_as_one_file(spark):
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    folder = os.path.join(landing, "requests_daily_2024-01-14.json")
+    os.makedirs(folder)
+    stamp = time.time()
+    # Two parts of one landed file; the null-key rows of one file keep one row.
+    write_file(folder, "part-00000.json", [record("E", "Light", "Open", "01-14T09:00", "01-14T09:00", street="d3-E"),
+                                           record(None, "Light", "Open", "01-14T09:30", "01-14T09:30", street="d3-null-a")], stamp)
+    write_file(folder, "part-00001.json", [record("E", "Light", "Completed", "01-14T09:00", "01-14T10:00", street="d3-E2"),
+                                           record(None, "Light", "Open", "01-14T09:40", "01-14T09:40", street="d3-null-b")], stamp)
+    archive = os.path.join(base, "archive")
+    ingest_landed_files(store, landing, os.path.join(base, "ckpt"), archive_dir=archive)
+    got = streets(store.read("raw_requests"))
+    assert "d3-E2" in got and "d3-E" not in got
+    assert [s for s in got if s.startswith("d3-null")] == ["d3-null-b"]
+    assert "requests_daily_2024-01-14.json" in os.listdir(archive)
+    assert os.path.isdir(os.path.join(archive, "requests_daily_2024-01-14.json"))
