@@ -365,6 +365,83 @@ SELECT sr_number, current_version, current_file, newest_version, newest_file
 FROM cur JOIN new USING (sr_number)
 WHERE newest_version IS NOT NULL AND (current_version IS NULL OR current_version < newest_version)"""
 
+_RECORD_SHAPE = (
+    '[{"sr_number":"VARCHAR","sr_type":"VARCHAR","status":"VARCHAR","created_date":"VARCHAR",'
+    '"last_modified_date":"VARCHAR","closed_date":"VARCHAR","ward":"VARCHAR","latitude":"VARCHAR",'
+    '"longitude":"VARCHAR","duplicate":"BOOLEAN","location":{"latitude":"VARCHAR","longitude":"VARCHAR"},'
+    '"legacy_record":"BOOLEAN"}]'
+)
+
+_WHOLE_ARRAY = "(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)"
+
+_RECORD_FIELDS = """
+       recs[i].sr_number AS sr_number, recs[i].sr_type AS sr_type, recs[i].status AS status,
+       recs[i].created_date AS created_date, recs[i].last_modified_date AS last_modified_date,
+       recs[i].closed_date AS closed_date, recs[i].ward AS ward, recs[i].latitude AS latitude,
+       recs[i].longitude AS longitude, recs[i].duplicate AS duplicate"""
+
+JSON_SCAN_SQL = f"""
+WITH arr AS (
+  SELECT page_id, CASE WHEN {_WHOLE_ARRAY} THEN json_transform(body, '{_RECORD_SHAPE}') END AS recs
+  FROM api_pages WHERE http_status = 200 AND {_WHOLE_ARRAY})
+SELECT page_id, (i - 1)::INTEGER AS position, {_RECORD_FIELDS},
+       recs[i].location AS location, recs[i].legacy_record AS legacy_record
+FROM arr, range(1, len(recs) + 1) t(i)"""
+
+# Pages on the chain 0, L, 2L ...; an extract stops at its first short or
+# unreadable page, and succeeds when every step up to it is present and the
+# stopping page is readable.
+_PAGING_CTE = f"""
+facts AS (
+  SELECT *,
+    CASE WHEN page_limit > 0 AND page_offset >= 0 AND page_offset % page_limit = 0
+         THEN page_offset // page_limit END AS step,
+    (http_status = 200 AND {_WHOLE_ARRAY}) AS readable
+  FROM api_pages),
+facts2 AS (SELECT *, CASE WHEN readable THEN json_array_length(body) END AS records FROM facts),
+stops AS (
+  SELECT extract_id,
+    min(step) FILTER (WHERE step IS NOT NULL AND (NOT readable OR records < page_limit)) AS stop_step,
+    min(fetched_at) FILTER (WHERE step = 0) AS first_fetched_at,
+    arg_min(where_clause, page_offset) AS where_clause
+  FROM facts2 GROUP BY extract_id),
+ok AS (
+  SELECT s.extract_id, s.stop_step, s.first_fetched_at, s.where_clause
+  FROM stops s JOIN facts2 f ON f.extract_id = s.extract_id AND f.step <= s.stop_step
+  GROUP BY ALL
+  HAVING count(DISTINCT f.step) = s.stop_step + 1 AND bool_or(f.step = s.stop_step AND f.readable)),
+read AS (
+  SELECT f.* FROM facts2 f JOIN ok ON f.extract_id = ok.extract_id WHERE f.step <= ok.stop_step)"""
+
+PAGED_API_SCAN_SQL = f"""
+WITH {_PAGING_CTE},
+arr AS (
+  SELECT extract_id, page_offset,
+         CASE WHEN readable THEN json_transform(body, '{_RECORD_SHAPE}') END AS recs
+  FROM read)
+SELECT extract_id, page_offset, (i - 1)::INTEGER AS position, {_RECORD_FIELDS}
+FROM arr, range(1, len(recs) + 1) t(i)"""
+
+_DAY_RE = r"\d{4}-\d{2}-\d{2}"
+
+API_EXTRACT_SQL = f"""
+WITH {_PAGING_CTE},
+counts AS (SELECT extract_id, sum(records)::BIGINT AS record_count FROM read GROUP BY extract_id),
+named AS (
+  SELECT ok.extract_id, record_count, first_fetched_at,
+    CASE
+      WHEN regexp_matches(where_clause,
+             'created_date >= ''{_DAY_RE}T00:00:00\\.000'' AND created_date <= ''{_DAY_RE}T23:59:59\\.999''')
+        THEN 'requests_daily_' || regexp_extract(where_clause, 'created_date >= ''({_DAY_RE})T00:00:00', 1) || '.json'
+      WHEN regexp_full_match(where_clause, '\\s*created_date\\s*>=\\s*''[^'']*''\\s*')
+        THEN 'requests_backfill_' || strftime(CAST(first_fetched_at AS DATE), '%Y-%m-%d') || '.json'
+    END AS file_name
+  FROM ok JOIN counts ON ok.extract_id = counts.extract_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY first_fetched_at DESC, extract_id DESC) AS rn
+  FROM named WHERE file_name IS NOT NULL AND record_count > 0)
+SELECT file_name, extract_id, record_count, first_fetched_at FROM ranked WHERE rn = 1"""
+
 ORACLE_SQL = {
     "latest_per_key": LATEST_PER_KEY_SQL,
     "clean_projection": CLEAN_PROJECTION_SQL,
@@ -404,4 +481,7 @@ ORACLE_SQL = {
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "open_backlog": OPEN_BACKLOG_SQL,
     "stale_overwrites": STALE_OVERWRITES_SQL,
+    "json_scan": JSON_SCAN_SQL,
+    "paged_api_scan": PAGED_API_SCAN_SQL,
+    "api_extract": API_EXTRACT_SQL,
 }
