@@ -81,3 +81,15 @@ def test_failed_write_keeps_the_published_table(spark):
     assert store.current_version("t") == v
     assert sorted(r.n for r in store.read("t").collect()) == [0, 1, 2]
     assert [n for n in os.listdir(store.path("t")) if n.startswith("_staging")] == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_profile_is_within_five_percent(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = q.batch_profile(spark, folder).first()
+    approx = q.approx_batch_profile(spark, folder).first()
+    distinct = exact.total_records - exact.duplicate_count
+    assert abs(approx.approx_distinct_keys - distinct) <= 0.05 * distinct
+    assert (approx.total_records, approx.null_sr_number, approx.null_created_date) == (
+        exact.total_records, exact.null_sr_number, exact.null_created_date)
+    assert approx.approx_duplicate_count == approx.total_records - approx.approx_distinct_keys
