@@ -90,14 +90,7 @@ _CHECKS_FROM_PROFILE = """
   UNION ALL SELECT {keep} 'duplicate_sr_number', 'warn', duplicate_count, duplicate_count = 0 FROM profile"""
 
 
-def _report_sql(days_sql: str) -> str:
-    """Daily report rows for the days listed by ``days_sql`` (column report_date)."""
-    return f"""
-WITH {_CLEAN_CTE},
-days AS ({days_sql}),
-b AS (SELECT CAST(created_date AS DATE) AS cday, CAST(last_modified_date AS DATE) AS mday, sr_type, ward FROM clean),
-new_rows AS (SELECT cday AS report_date, sr_type, ward FROM b WHERE cday IN (SELECT report_date FROM days)),
-upd_rows AS (SELECT mday AS report_date FROM b WHERE mday IS NOT NULL AND mday <> cday AND mday IN (SELECT report_date FROM days)),
+_REPORT_TAIL = """
 totals AS (
   SELECT d.report_date,
     coalesce((SELECT count(*) FROM new_rows n WHERE n.report_date = d.report_date), 0)::BIGINT AS new_n,
@@ -128,10 +121,55 @@ rows_ AS (
   FROM scaled
 )
 SELECT report_date, strftime(report_date, '%B %d, %Y') AS date_label, section, rank::INTEGER AS rank,
-       label, value::BIGINT AS value, format('{{:,}}', value) AS value_text, bar_pct, color
+       label, value::BIGINT AS value, format('{:,}', value) AS value_text, bar_pct, color
 FROM rows_"""
 
 
+def _report_sql(days_sql: str) -> str:
+    """Daily report rows for the days listed by ``days_sql`` (column report_date)."""
+    return f"""
+WITH {_CLEAN_CTE},
+days AS ({days_sql}),
+b AS (SELECT CAST(created_date AS DATE) AS cday, CAST(last_modified_date AS DATE) AS mday, sr_type, ward FROM clean),
+new_rows AS (SELECT cday AS report_date, sr_type, ward FROM b WHERE cday IN (SELECT report_date FROM days)),
+upd_rows AS (SELECT mday AS report_date FROM b WHERE mday IS NOT NULL AND mday <> cday AND mday IN (SELECT report_date FROM days)),
+{_REPORT_TAIL}"""
+
+
+# One run per daily file in landing order, each reporting on its own day over
+# the state it leaves: per key, the newest row of the last file up to and
+# including it (a key's row of file f holds from f until the next file with
+# the key); rows without a valid creation time are not in that clean table.
+REPLAY_DAILY_RUNS_SQL = f"""
+WITH files AS (
+  SELECT file_name AS landed_file, row_number() OVER (ORDER BY landed_at, file_name) AS pos, extract_date,
+         {_IS_DAILY.format(c='file_name')} AS is_daily
+  FROM landing_files),
+per_file AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number, landed_file ORDER BY last_modified_date DESC NULLS LAST) AS rn
+    FROM request_feed WHERE sr_number IS NOT NULL) WHERE rn = 1),
+placed AS (
+  SELECT p.*, f.pos, lead(f.pos) OVER (PARTITION BY p.sr_number ORDER BY f.pos) AS until
+  FROM per_file p JOIN files f ON p.landed_file = f.landed_file),
+typed AS (
+  SELECT pos, until, sr_type, coalesce(ward, 'Unknown') AS ward,
+         {_ts('created_date')} AS created_ts, {_ts('last_modified_date')} AS modified_ts
+  FROM placed),
+states AS (
+  SELECT pos, until, sr_type, ward, CAST(created_ts AS DATE) AS cday, CAST(modified_ts AS DATE) AS mday
+  FROM typed WHERE created_ts IS NOT NULL),
+runs AS (SELECT pos AS run, extract_date AS report_date FROM files WHERE is_daily),
+days AS (SELECT report_date FROM runs),
+new_rows AS (
+  SELECT r.report_date, s.sr_type, s.ward FROM states s JOIN runs r ON s.cday = r.report_date
+  WHERE r.run >= s.pos AND (s.until IS NULL OR r.run < s.until)),
+upd_rows AS (
+  SELECT r.report_date FROM states s JOIN runs r ON s.mday = r.report_date
+  WHERE s.mday <> s.cday AND r.run >= s.pos AND (s.until IS NULL OR r.run < s.until)),
+{_REPORT_TAIL}"""
+
+
 LATEST_PER_KEY_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
@@ -484,4 +522,5 @@ ORACLE_SQL = {
     "json_scan": JSON_SCAN_SQL,
     "paged_api_scan": PAGED_API_SCAN_SQL,
     "api_extract": API_EXTRACT_SQL,
+    "replay_daily_runs": REPLAY_DAILY_RUNS_SQL,
 }
