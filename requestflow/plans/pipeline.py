@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from requestflow.functions.days import previous_day
 from requestflow.operators import metrics
@@ -22,14 +23,19 @@ from requestflow.operators.dedup import latest_in_file_order, latest_per_key
 from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_unique
 from requestflow.operators.report import daily_report
-from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, upsert
-from requestflow.schema import LANDED_FILE, RAW_SCHEMA
+from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, fits_broadcast, upsert
+from requestflow.schema import KEY, LANDED_FILE, RAW_SCHEMA
+from requestflow.sources import fs
 from requestflow.sources.landing import archive, pending_files, read_landed
 from requestflow.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_requests"
+# Metadata kept inside a published version (Parquet readers skip "_" names):
+# the keys a raw version changed, and the raw version a clean version reflects.
+TOUCHED_KEYS = "_touched_keys"
+SOURCE_VERSION = "_raw_version"
 CLEAN_TABLE = "clean_requests"
 REPORT_TABLE = "daily_report"
 
@@ -101,9 +107,18 @@ def apply_batch(
     else:
         reduced = latest_per_key(batch)
     latest = align(reduced, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = latest.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+
+    def record(staging: str) -> None:
+        # The keys this version changed, kept with it so the clean table can
+        # be refreshed for just those keys.
+        keys.write.parquet(f"{staging}/{TOUCHED_KEYS}")
+        if annotate is not None:
+            annotate(staging)
+
     try:
         merged = upsert(target, latest, broadcast_rows=broadcast_rows, source_unique=True)
-        return store.publish(raw, merged, version=version, annotate=annotate)
+        return store.publish(raw, merged, version=version, annotate=record)
     finally:
         latest.unpersist()
 
@@ -134,22 +149,87 @@ def daily_load(
     return LoadResult(version=version, checks=checks, files=paths, archived=moved)
 
 
-def rebuild_clean(store: TableStore, raw_rows: DataFrame, clean: str = CLEAN_TABLE) -> tuple[int, int]:
+def _mark_source(store: TableStore, raw_version: int | None):
+    """An annotation recording which raw version a clean version reflects."""
+    if raw_version is None:
+        return None
+    marker = store.spark.createDataFrame([(raw_version,)], "raw_version long")
+
+    def annotate(staging: str) -> None:
+        marker.coalesce(1).write.json(f"{staging}/{SOURCE_VERSION}")
+
+    return annotate
+
+
+def _source_version(store: TableStore, clean: str, version: int) -> int | None:
+    path = f"{store.path(clean, version)}/{SOURCE_VERSION}"
+    if not fs.exists(store.spark, path):
+        return None
+    return int(store.spark.read.json(path).first()["raw_version"])
+
+
+def rebuild_clean(
+    store: TableStore, raw_rows: DataFrame, clean: str = CLEAN_TABLE, raw_version: int | None = None
+) -> tuple[int, int]:
     """Rebuild the clean table from raw rows; promote only if keys are unique.
 
     The uniqueness check runs on the candidate files actually written.
     Rows are sorted by creation time within each task before writing (no
     extra shuffle), so every file's row groups cover narrow time ranges and
-    day filters on the published table skip most of them.  Returns the
-    published version and its row count.
+    day filters on the published table skip most of them.  ``raw_version``,
+    when given, is recorded with the clean version.  Returns the published
+    version and its row count.
     """
     candidate = clean_rows(raw_rows).sortWithinPartitions("created_date")
-    version = store.publish(clean, candidate, check=require_unique)
+    version = store.publish(clean, candidate, check=require_unique, annotate=_mark_source(store, raw_version))
     count = store.read(clean, version).count()
     log.info("clean table %s version %s: %s rows", clean, version, count)
     return version, count
 
 
+def refresh_clean(
+    store: TableStore,
+    raw: str = RAW_TABLE,
+    clean: str = CLEAN_TABLE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[int, int, bool]:
+    """Bring the clean table up to the current raw version, touching only changed keys.
+
+    A clean row depends on its own key's raw rows only.  When the clean
+    table reflects the raw version just before the current one, and that
+    version recorded the keys it changed (a bounded set, checked before it
+    is broadcast), only those keys are recomputed: their raw rows are found
+    by a map-side semi join, the other clean rows are kept by a map-side
+    anti join, and neither big table is shuffled.  Otherwise the table is
+    rebuilt in full.  Returns the version, its row count and whether the
+    refresh was incremental.
+    """
+    spark = store.spark
+    raw_version = store.current_version(raw)
+    clean_version = store.current_version(clean)
+    keys_path = f"{store.path(raw, raw_version)}/{TOUCHED_KEYS}"
+    incremental = (
+        clean_version is not None
+        and raw_version is not None
+        and _source_version(store, clean, clean_version) == raw_version - 1
+        and fs.exists(spark, keys_path)
+    )
+    if incremental:
+        keys = spark.read.parquet(keys_path)
+        incremental = fits_broadcast(keys, broadcast_rows)
+    if not incremental:
+        version, count = rebuild_clean(store, store.read(raw, raw_version), clean, raw_version)
+        return version, count, False
+    touched = F.broadcast(keys)
+    fresh = clean_rows(store.read(raw, raw_version).join(touched, KEY, "left_semi"))
+    kept = store.read(clean, clean_version).join(touched, KEY, "left_anti")
+    candidate = kept.unionByName(fresh).sortWithinPartitions("created_date")
+    version = store.publish(clean, candidate, check=require_unique, annotate=_mark_source(store, raw_version))
+    count = store.read(clean, version).count()
+    log.info("clean table %s version %s: %s rows, refreshed for changed keys", clean, version, count)
+    return version, count, True
+
+
 def refresh_reporting(store: TableStore, clean: str = CLEAN_TABLE) -> dict[str, int]:
     """Rebuild the six reporting tables from one snapshot of the clean table.
 
@@ -171,13 +251,14 @@ def daily_run(store: TableStore, landing_dir: str, as_of) -> dict:
     Each step starts only when the one before it succeeded.
     """
     load = daily_load(store, landing_dir)
-    clean_version, clean_count = rebuild_clean(store, store.read(RAW_TABLE))
+    clean_version, clean_count, incremental = refresh_clean(store)
     reporting = refresh_reporting(store)
     report_version = publish_report(store, previous_day(as_of))
     return {
         "raw_version": load.version,
         "clean_version": clean_version,
         "clean_rows": clean_count,
+        "clean_incremental": incremental,
         "reporting": reporting,
         "report_version": report_version,
         "checks": load.checks,

@@ -226,3 +226,40 @@ def test_stream_ingest_reads_a_folder_of_parts_as_one_file(spark):
     assert [s for s in got if s.startswith("d3-null")] == ["d3-null-b"]
     assert "requests_daily_2024-01-14.json" in os.listdir(archive)
     assert os.path.isdir(os.path.join(archive, "requests_daily_2024-01-14.json"))
+
+
+def test_incremental_clean_refresh_equals_a_full_rebuild(spark, sf001):
+    from requestflow import queries as q
+    from requestflow.operators.clean import clean_rows
+
+    store = TableStore(spark, os.path.join(fresh(), "tables"))
+    pipeline.backfill(store, q.backfill_records(spark, sf001))
+    pipeline.rebuild_clean(store, store.read("raw_requests"), raw_version=store.current_version("raw_requests"))
+    daily = q.feed(spark, sf001).where(F.col("landed_file") == "requests_daily_2024-04-15.json")
+    pipeline.apply_batch(store, daily.select(*RAW_COLUMNS))
+    _, count, incremental = pipeline.refresh_clean(store)
+    assert incremental
+    want = spark_rows(clean_rows(store.read("raw_requests")))
+    assert spark_rows(store.read("clean_requests")) == want and count == len(want)
+    # Two loads behind, the refresh falls back to a full rebuild with the same result.
+    pipeline.apply_batch(store, daily.select(*RAW_COLUMNS))
+    pipeline.apply_batch(store, daily.select(*RAW_COLUMNS))
+    _, _, incremental = pipeline.refresh_clean(store)
+    assert not incremental
+    assert spark_rows(store.read("clean_requests")) == spark_rows(clean_rows(store.read("raw_requests")))
+
+
+def test_second_daily_run_refreshes_the_clean_table_incrementally(spark):
+    from requestflow.operators.clean import clean_rows
+
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    first = pipeline.daily_run(store, landing, "2024-01-13T08:30:00")
+    assert first["clean_incremental"] is False
+    write_file(landing, "requests_daily_2024-01-14.json",
+               [record("B", "Light", "Open", "01-11T09:00", "01-14T09:00", street="d3-B"),
+                record("H", "Light", "Open", "01-14T09:00", "01-14T09:00", street="d3-H")], time.time())
+    second = pipeline.daily_run(store, landing, "2024-01-15T08:30:00")
+    assert second["clean_incremental"] is True
+    assert spark_rows(store.read("clean_requests")) == spark_rows(clean_rows(store.read("raw_requests")))
