@@ -64,3 +64,18 @@ def test_matches_expected_sql(spark, sf001, name):
 def test_every_expected_sql_has_a_query_or_a_job():
     jobs_only = {"daily_load", "incremental_file_ingest", "file_checks"}
     assert set(ORACLE_SQL) == set(QUERY_OF) | jobs_only
+
+
+# Queries whose result does not depend on which of several rows tied on the
+# greatest version is kept; on the odd tables those ties do occur.
+TIE_FREE = [
+    "batch_profile", "file_profiles", "batch_checks", "uniqueness_profile", "archive_files",
+    "cast_timestamps", "cast_coordinates", "fill_unknown", "lookback_filter", "changed_on_day",
+    "clean_projection", "json_glob_scan", "json_scan", "paged_api_scan", "backfill", "upsert",
+    "daily_report", "report_history", "replay_daily_runs", "created_count", "modified_count",
+]
+
+
+@pytest.mark.parametrize("name", TIE_FREE)
+def test_matches_expected_sql_on_the_odd_tables(spark, odd_dir, name):
+    assert spark_rows(QUERY_OF[name](spark, odd_dir)) == duck_rows(duck(odd_dir), ORACLE_SQL[name])
