@@ -234,10 +234,21 @@ def refresh_reporting(store: TableStore, clean: str = CLEAN_TABLE) -> dict[str,
     """Rebuild the six reporting tables from one snapshot of the clean table.
 
     The snapshot is a fixed published version; each table is replaced in
-    turn.  Every aggregate reads only the columns it needs from Parquet.
+    turn.  The five grouped tables come from one grouping-sets aggregate
+    (one scan of the columns they use, one shuffle), kept while they are
+    written -- it holds one row per ward, type, status and day -- and the
+    map points from a filtered projection.
     """
     snapshot = store.read(clean, store.current_version(clean))
-    return {name: store.publish(name, build(snapshot)) for name, build in REPORTING.items()}
+    rollup = metrics.reporting_rollup(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        versions = {}
+        for name, build in REPORTING.items():
+            table = build(snapshot) if name == "geo_points" else metrics.from_rollup(rollup, name)
+            versions[name] = store.publish(name, table)
+        return versions
+    finally:
+        rollup.unpersist()
 
 
 def publish_report(store: TableStore, day, clean: str = CLEAN_TABLE, name: str = REPORT_TABLE) -> int:

@@ -93,3 +93,11 @@ def test_approximate_profile_is_within_five_percent(spark, scale):
     assert (approx.total_records, approx.null_sr_number, approx.null_created_date) == (
         exact.total_records, exact.null_sr_number, exact.null_created_date)
     assert approx.approx_duplicate_count == approx.total_records - approx.approx_distinct_keys
+
+
+@pytest.mark.parametrize(
+    "name", ["requests_by_ward", "requests_by_type", "resolution_rate", "daily_volume", "response_time_by_type"]
+)
+def test_grouping_sets_rollup_equals_each_aggregate(clean, name):
+    rollup = metrics.reporting_rollup(clean)
+    assert spark_rows(metrics.from_rollup(rollup, name)) == spark_rows(getattr(metrics, name)(clean))
