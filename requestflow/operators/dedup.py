@@ -36,7 +36,9 @@ def row_position(df: DataFrame) -> list[Column] | None:
     As a tie-breaker this is as deterministic as a fingerprint of the row
     but reads no data column, so column pruning still reaches the scan.
     """
-    cols = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    # The file is named by a hash of its path: 8 bytes in every sort key
+    # instead of the whole path.
+    cols = [F.xxhash64(F.col("_metadata.file_path")), F.col("_metadata.row_index")]
     try:
         df.select(*cols).schema
     except AnalysisException:
