@@ -320,7 +320,6 @@ def api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pages(spark, data_dir)
     _report_failed_extracts(p)
     lines, files = api.extract_files(p)
-    files = files.persist()
     land_json_lines(spark, lines, landing)
     return files
 
