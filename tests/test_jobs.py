@@ -263,3 +263,17 @@ def test_second_daily_run_refreshes_the_clean_table_incrementally(spark):
     second = pipeline.daily_run(store, landing, "2024-01-15T08:30:00")
     assert second["clean_incremental"] is True
     assert spark_rows(store.read("clean_requests")) == spark_rows(clean_rows(store.read("raw_requests")))
+
+
+def test_a_truncated_landed_file_fails_the_load_and_leaves_the_table(spark):
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    version = store.current_version("raw_requests")
+    # A made-up upload cut off in the middle of a record.
+    with open(os.path.join(landing, "requests_daily_2024-01-14.json"), "w") as f:
+        f.write('{"sr_number": "Q", "status": "Op')
+    with pytest.raises(Exception):
+        pipeline.daily_load(store, landing)
+    assert store.current_version("raw_requests") == version
+    assert "requests_daily_2024-01-12.json" in os.listdir(landing)
