@@ -113,8 +113,8 @@ def ingest_landed_files(
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
             files = [r[0] for r in spark.read.json(record).collect()] if fs.exists(spark, record) else []
         else:
-            # One row per file of the batch: a handful of paths.
-            # Landing entries (files, or folders of part files): a handful.
+            # One row per file read (a landed file, or one part of a landed
+            # folder): as many as the batch has files, never data rows.
             parts = [r[0] for r in batch.select(LANDED_PATH).distinct().collect()]
             files = sorted({_landing_entry(p) for p in parts})
             listing = spark.createDataFrame([(f,) for f in files], "path string")
