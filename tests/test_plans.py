@@ -78,3 +78,18 @@ def test_clean_table_queries_prune_unused_columns(spark, sf001, name):
     plan = formatted(getattr(q, name)(spark, sf001))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("street_address" not in line and "owner_department" not in line for line in schemas)
+
+
+def test_reporting_rollup_scans_the_clean_table_once(spark, sf001):
+    import os
+    import tempfile
+
+    from requestflow.operators import metrics
+    from requestflow.operators.dedup import current_rows
+    from requestflow.plans import pipeline
+    from requestflow.sources.tables import TableStore
+
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="requestflow-plan-"), "tables"))
+    pipeline.rebuild_clean(store, current_rows(q.feed(spark, sf001)))
+    plan = executed(metrics.reporting_rollup(store.read(pipeline.CLEAN_TABLE)))
+    assert plan.count("FileScan") == 1 and "Expand" in plan
