@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.llm import exact_dedup, mixing
+from requestflow.llm import repeated_passages as passages
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +25,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes, repeats counted."""
     got = mixing.mix(documents(spark, folder))
     return got.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a passage that stands elsewhere too, and a digest of the rest."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return passages.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
