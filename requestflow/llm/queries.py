@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import exact_dedup, mixing
+from requestflow.llm import exact_dedup, mixing, ngram_join
 from requestflow.llm import repeated_passages as passages
 
 
@@ -31,3 +31,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a passage that stands elsewhere too, and a digest of the rest."""
     docs = documents(spark, folder).select("doc_id", "text")
     return passages.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return ngram_join.near_duplicates(documents(spark, folder))
