@@ -24,10 +24,9 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are linked to ever smaller neighbours until every component is a
     star; the number of passes grows with the logarithm of its width.
     """
-    edges, before = stage(edges.select("a", "b").where("a != b").distinct(), "edges"), None
+    edges = stage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     while True:
-        edges = stage(star(stage(star(edges, True), "edges"), False), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + least(up, 1) * down > 1").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+        edges = stage(star(star(edges, True), False), "edges")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestflow.llm.components import components
-from requestflow.llm.staging import stage
+from requestflow.llm.staging import fresh, stage
 from requestflow.llm.words import batches, mix, windows, words
 
 N = 5
@@ -162,7 +162,10 @@ def verified(pairs: DataFrame, texts: DataFrame, rows: DataFrame, n: int, percen
             batch = batch.take(pa.array(np.unique(names, return_index=True)[1]))
             yield pa.record_batch({"set": batch.column("set"), "grams": pa.array([x.view(np.int64) for x in ngram_sets(batch.column("text"), n)], pa.list_(pa.int64()))})
 
-    sets = stage(texts.select("key", "text").join(wanted, "key").select("set", "text").mapInArrow(read, "set long, grams array<long>").groupBy("set").agg(F.first("grams").alias("grams")), "sets")
+    # At most 2**20 rows whatever the input, so safe to broadcast: texts that no pair asks for aren't shuffled.
+    slot = F.pmod("key", F.lit(1 << 20)).alias("slot")
+    asked = texts.select("key", "text", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    sets = stage(asked.join(wanted.hint("merge"), "key").select("set", "text").mapInArrow(read, "set long, grams array<long>").groupBy("set").agg(F.first("grams").alias("grams")), "sets")
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -177,15 +180,8 @@ def verified(pairs: DataFrame, texts: DataFrame, rows: DataFrame, n: int, percen
     return stage(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT) -> DataFrame:
-    """One row per row of ``docs``: ``id``, n_shingles, component_id.
-
-    Two texts link when the distinct ``n``-grams of their words, A-Z as a-z,
-    share ``percent`` of their union.  component_id is the smallest id that
-    links reach, the row's own included.  Texts without words, null ones
-    among them, link with nothing; rows that repeat an id count as one more
-    copy, and a null id is passed over when others are there.
-    """
+def linked(docs: DataFrame, id: str, text: str, n: int, percent: int) -> DataFrame:
+    """id, key (a hash of the text), size and component of every row of ``docs``; links join components."""
     texts = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     rows = profiles(texts, n, percent, common_ngrams(texts, n))
     places = stage(shared_places(rows), "shared")
@@ -218,7 +214,33 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", n:
     more = verified(expanded, texts, rows, n, percent)
     joined = components(links.union(more)).withColumnRenamed("node", "set")
 
-    named = rows.select("id", "size", "set").join(joined, "set", "left").withColumn("component", own)
-    least = named.where("size > 0").groupBy("component").agg(F.min("id").alias("least")).hint("rebalance")
+    return rows.select("id", "key", "size", "set").join(joined, "set", "left").select("id", "key", "size", own.alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT) -> DataFrame:
+    """One row per row of ``docs``: ``id``, n_shingles, component_id.
+
+    Two texts link when the distinct ``n``-grams of their words, A-Z as a-z,
+    share ``percent`` of their union.  component_id is the smallest id that
+    links reach, the row's own included.  Texts without words, null ones
+    among them, link with nothing; rows that repeat an id count as one more
+    copy, and a null id is passed over when others are there.
+    """
+    found = linked(docs, id, text, n, percent)
+    least = found.where("size > 0").groupBy("component").agg(F.min("id").alias("least")).hint("rebalance")
     smallest = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id"))
-    return named.join(least, "component", "left").select(F.col("id").alias(id), F.col("size").alias("n_shingles"), smallest.alias("component_id"))
+    return found.join(least, "component", "left").select(F.col("id").alias(id), F.col("size").alias("n_shingles"), smallest.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of ``near_duplicates``, the one with the smallest id, columns unchanged.
+
+    Texts without words all stay.
+    """
+    key, first, turn = fresh(docs, "key", "first", "turn")
+    found = linked(docs, id, text, n, percent)
+    chosen = found.where("size > 0").groupBy("component").agg(F.min_by(F.struct("id", "key"), F.struct(F.col("id").isNull(), "id", "key")).alias("c")).select("c.*")
+    kept = stage(chosen.union(found.where("size = 0").select("id", "key").distinct()), "kept").select(F.col("key").alias(key), F.col("id").alias(first))
+    keyed = docs.withColumn(key, F.xxhash64(text)).join(kept, key).where(F.col(id).eqNullSafe(F.col(first)))
+    once = Window.partitionBy(key, first).orderBy(key)
+    return keyed.withColumn(turn, F.row_number().over(once)).where(F.col(turn) == 1).select(docs.columns)

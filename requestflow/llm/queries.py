@@ -5,10 +5,12 @@ Every function takes ``(spark, folder)`` and reads ``folder/documents.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import exact_dedup, mixing, ngram_join
+from requestflow.llm import exact_dedup, mixing, ngram_join, packing, quality_rules, token_counts
 from requestflow.llm import repeated_passages as passages
 
 
@@ -16,6 +18,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which row stays of each group of equal texts."""
     return exact_dedup.duplicate_groups(documents(spark, folder))
@@ -36,3 +47,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return ngram_join.near_duplicates(documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 1024 tokens."""
+    return packing.pack(documents(spark, folder), tokenizer_path())
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(documents(spark, folder).select("doc_id", "text"), tokenizer_path()).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts behind the quality rules for each document, and the verdict."""
+    judged = quality_rules.judge(documents(spark, folder), labels(spark, folder))
+    return judged.select("doc_id", *[f"counts.{c}" for c in quality_rules.COUNTS[:5]], "base_failed", "kept")
