@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import exact_dedup, mixing, ngram_join, packing, quality_rules, token_counts
+from requestflow.llm import exact_dedup, language_id, mixing, ngram_join, packing, personal_data, quality_rules, secret_scan, token_counts
 from requestflow.llm import repeated_passages as passages
+from requestflow.llm.spans import base_only, count_of, listed
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,27 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules for each document, and the verdict."""
     judged = quality_rules.judge(documents(spark, folder), labels(spark, folder))
     return judged.select("doc_id", *[f"counts.{c}" for c in quality_rules.COUNTS[:5]], "base_failed", "kept")
+
+
+def marked(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts by kind, a digest of the spans of fixed formats, and all spans."""
+    spans = F.col("spans")
+    return found.select("doc_id", *[count_of(spans, k).alias(f"n_{k}") for k in kinds], F.sha2(listed(base_only(spans)), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return marked(personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text")), personal_data.KINDS[:4])
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    return marked(secret_scan.find_secrets(documents(spark, folder).select("doc_id", "text")), secret_scan.KINDS[:3])
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that never saw the fifth that is held out."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.train(docs.where(~held_out), "doc_id", "text", "lang")
+    return language_id.label_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
