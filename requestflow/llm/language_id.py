@@ -143,8 +143,8 @@ def fit(texts: list[str], labels: list[str], rounds: int = 20, seed: int = 3) ->
 def word_languages(model: Model, texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of all texts, and each word's probability of every language."""
     (data, _), w = raw(texts), words(texts)
-    if not len(w.hashes):
-        return w, np.zeros((0, len(model.languages)))
+    if not len(w.hashes) or not model.languages:
+        return w, np.zeros((len(w.hashes), len(model.languages)))
     first, which = distinct(w)
     ids, at = word_features(data, w.start[first], w.end[first])
     place, held = chains(w.bounds)

@@ -73,7 +73,8 @@ def uniform(seed: int, *columns: Column) -> Column:
 
 def reduced(items: DataFrame, seed: int, fan_in: int) -> tuple[DataFrame, list[DataFrame]]:
     """Let the ``items`` (part, key, mass above 0, p) of each part meet until one is open: those left open, and the closed ones."""
-    counts = items.groupBy("part").agg(F.count("*").alias("n"))
+    # Stored, so that its size is known before the join and a large part isn't shuffled for it.
+    counts = stage(items.groupBy("part").agg(F.count("*").alias("n")), "counts")
     level = stage(items.join(counts, "part"), "open")
     most, closed = level.agg(F.max("n")).first()[0] or 0, []
     none = F.array().cast(f"array<struct<key:{dict(items.dtypes)['key']},extra:boolean>>")
@@ -116,7 +117,7 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     """
     rows = stage(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "sizes")
     targets = stage(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
-    rate = F.col("target") / F.col("source_size")
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     wanted = rows.where("size > 0").groupBy("id", "source", "size").agg(F.count("*").alias("rows")).join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     items = wanted.select("source", F.struct("id", "size").alias("key"), (F.col("size") * F.col("rows")).cast("double").alias("mass"), (rate - F.floor(rate)).alias("p")).where("p > 0")
     extra = rounded(items, seed).where("extra").select(F.col("source").alias("s"), F.col("key.id").alias("i"), F.col("key.size").alias("z"), F.lit(1).alias("extra"))

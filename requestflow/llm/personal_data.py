@@ -103,7 +103,7 @@ def example(draw: random.Random) -> tuple[str, int]:
     else:
         cue, value = draw.choice([
             ("order", n(draw.randint(7, 12))), ("since", f"{n(4)}-{n(2)}-{n(2)}"), ("total", f"{n(3)} {n(3)} {n(3)}"), ("isbn", f"978-{n(1)}-{n(4)}-{n(4)}-{n(1)}"), ("from", f"19{n(2)}-20{n(2)}"),
-            ("part", f"AB{n(2)} {n(4)} {n(4)}"), (word(), n(draw.randint(7, 19))), ("version", f"{n(1)}.{n(2)}.{n(5)}"), ("met", f"{word()} at {word()} . {word()}"), (word(), f"{n(2)}/{n(2)}/{n(4)}"), (word(), f"{n(4)} {n(4)}"),
+            ("part", f"AB{n(2)} {n(4)} {n(4)}"), (word(), n(draw.randint(7, 19))), ("version", f"{n(1)}.{n(2)}.{n(5)}"), (word(), ".".join(n(draw.randint(1, 3)) for _ in range(4))), ("met", f"{word()} at {word()} . {word()}"), (word(), f"{n(2)}/{n(2)}/{n(4)}"), (word(), f"{n(4)} {n(4)}"),
         ])
     return f"{word()} {word()} {cue} {value} {word()}", int(personal)
 
