@@ -13,26 +13,30 @@ from pyspark.sql import functions as F
 from requestflow.schema import UNKNOWN
 
 # ISO local date-time: date, then 'T' or a space, hours, minutes, seconds and
-# an optional fraction; a bare date stands for midnight.  No zone suffix.
-ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+# an optional fraction.  No zone suffix, and nothing after it, not even a newline.
+ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Plain decimal number with an optional sign and exponent.
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _text(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str, dates: bool = False) -> Column:
     """Parse ISO local date-time text to ``timestamp_ntz``, taken as written.
 
     Spark's own cast is lenient (it accepts a bare year, single-digit fields,
     surrounding blanks and a zone suffix), so the shape is checked first; the
     cast then rejects impossible dates such as ``0000-00-00`` or February 30.
+    A bare date stands for its midnight if ``dates`` are accepted, and is
+    null otherwise.
     """
     text = _text(c)
-    return F.when(text.rlike(ISO_LOCAL_TIME), text.try_cast("timestamp_ntz"))
+    shape = text.rlike(ISO_LOCAL_TIME) | text.rlike(ISO_DATE) if dates else text.rlike(ISO_LOCAL_TIME)
+    return F.when(shape, text.try_cast("timestamp_ntz"))
 
 
 def parse_double(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ def _distinct_texts(feed: DataFrame, columns) -> DataFrame:
 
 def timestamp_map(feed: DataFrame, columns=TIME_COLUMNS) -> DataFrame:
     """Every distinct non-null time text next to the timestamp it stands for, or null."""
-    return _distinct_texts(feed, columns).select("raw_text", parse_timestamp("raw_text").alias("parsed"))
+    return _distinct_texts(feed, columns).select("raw_text", parse_timestamp("raw_text", dates=True).alias("parsed"))
 
 
 def coordinate_map(feed: DataFrame, columns=COORDINATE_COLUMNS) -> DataFrame:

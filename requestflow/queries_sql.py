@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from requestflow.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
-# ISO local date-time or bare date, and a plain decimal number.
-_TS_RE = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?"
+# ISO local date-time, and a plain decimal number.
+_TS_RE = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+_DAY_RE = r"\d{4}-\d{2}-\d{2}"
 _NUM_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 _RAW = ", ".join(RAW_COLUMNS)
@@ -290,7 +291,7 @@ SELECT file_name, 'processed/' || file_name AS archive_name FROM landing_files
 WHERE {_IS_DAILY.format(c='file_name')} AND landed_at <= TIMESTAMP '2024-04-16 08:30:00'"""
 
 CAST_TIMESTAMPS_SQL = f"""
-SELECT raw_text, {_ts('raw_text')} AS parsed FROM (
+SELECT raw_text, coalesce({_ts('raw_text')}, CASE WHEN regexp_full_match(raw_text, '{_DAY_RE}') THEN TRY_CAST(raw_text AS TIMESTAMP) END) AS parsed FROM (
   SELECT created_date AS raw_text FROM request_feed
   UNION SELECT last_modified_date FROM request_feed
   UNION SELECT closed_date FROM request_feed) WHERE raw_text IS NOT NULL"""
@@ -380,8 +381,8 @@ OPEN_BACKLOG_SQL = f"""
 WITH {_CLEAN_CTE},
 o AS (
   SELECT sr_type, date_diff('day', CAST(created_date AS DATE), DATE '2024-04-30') AS age
-  FROM clean WHERE closed_date IS NULL),
-g AS (SELECT sr_type, count(*)::BIGINT AS n, sum(age)::BIGINT AS s, max(age)::INTEGER AS mx FROM o WHERE age >= 0 GROUP BY sr_type)
+  FROM clean WHERE created_date <= TIMESTAMP '2024-04-30 08:00:00' AND (closed_date IS NULL OR closed_date > TIMESTAMP '2024-04-30 08:00:00')),
+g AS (SELECT sr_type, count(*)::BIGINT AS n, sum(age)::BIGINT AS s, max(age)::INTEGER AS mx FROM o GROUP BY sr_type)
 SELECT sr_type, n AS open_requests, (sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0)::DOUBLE AS avg_age_days,
        mx AS max_age_days
 FROM g"""
@@ -460,7 +461,6 @@ arr AS (
 SELECT extract_id, page_offset, (i - 1)::INTEGER AS position, {_RECORD_FIELDS}
 FROM arr, range(1, len(recs) + 1) t(i)"""
 
-_DAY_RE = r"\d{4}-\d{2}-\d{2}"
 
 API_EXTRACT_SQL = f"""
 WITH {_PAGING_CTE},

@@ -36,7 +36,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from requestflow.schema import RAW_SCHEMA
 
-MAX_SLICES = 64
 _FMT = "%Y-%m-%dT%H:%M:%S.000"
 
 
@@ -83,15 +82,17 @@ def page_through(fetch, where: str, page_size: int, retries: int = 3):
     offset = 0
     while True:
         for attempt in range(retries + 1):
-            text = fetch(where, page_size, offset)
             try:
+                text = fetch(where, page_size, offset)
                 page = json.loads(text)
+            except OSError as e:  # HTTP errors and timeouts among them
+                text, page = f"{type(e).__name__}: {e}", None
             except ValueError:
                 page = None
-            if isinstance(page, list):
+            if isinstance(page, list) and all(isinstance(r, dict) for r in page):
                 break
             if attempt == retries:
-                raise PageError(f"page at offset {offset} of [{where}] is not a JSON array: {text[:200]!r}")
+                raise PageError(f"page at offset {offset} of [{where}] is not a JSON array of records: {text[:200]!r}")
             time.sleep(min(2**attempt, 30))
         yield from page
         if len(page) < page_size:
@@ -126,11 +127,11 @@ class PagedRequestsReader(DataSourceReader):
         o = self.options
         w0 = dt.datetime.fromisoformat(o["start"])
         w1 = dt.datetime.fromisoformat(o["end"]) if o.get("end") else None
-        n = max(1, min(int(o.get("slices", 4)), MAX_SLICES))
+        n = max(1, int(o.get("slices", 4)))
         mode = o.get("mode", "created")
-        if w1 is None:
-            return [TimeSlice(slice_filter(mode, w0, None, w0, None))]
-        step = (w1 - w0) / n
+        # A window without an end is cut up to now, and its last slice stays open.
+        until = w1 or max(w0, dt.datetime.now())
+        step = (until - w0) / n
         bounds = [w0 + step * i for i in range(n)] + [w1]
         return [TimeSlice(slice_filter(mode, bounds[i], bounds[i + 1], w0, w1)) for i in range(n)]
 
@@ -143,8 +144,7 @@ class PagedRequestsReader(DataSourceReader):
 
         fields = self.schema.fields
         for rec in page_through(fetch, partition.where, int(o.get("page_size", 5000)), int(o.get("retries", 3))):
-            if isinstance(rec, dict):
-                yield tuple(_cell(rec.get(f.name), f.dataType) for f in fields)
+            yield tuple(_cell(rec.get(f.name), f.dataType) for f in fields)
 
 
 class PagedRequestsSource(DataSource):

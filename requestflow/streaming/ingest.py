@@ -27,6 +27,7 @@ version exists, so moved files are never needed again.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,12 @@ def _base_version(spark: SparkSession, checkpoint_dir: str, store: TableStore, r
     return base
 
 
+def batch_record(checkpoint_dir: str, batch_id: int) -> str:
+    """Where a raw version lists the files of the stream batch that made it; other jobs' versions have none."""
+    stream = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{SOURCE_FILES}/{stream}-{batch_id}"
+
+
 def ingest_landed_files(
     store: TableStore,
     landing_dir: str,
@@ -105,13 +112,17 @@ def ingest_landed_files(
     base = _base_version(spark, checkpoint_dir, store, raw)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = base + batch_id + 1
-        record = f"{store.path(raw, version)}/{SOURCE_FILES}"
-        if store.has_version(raw, version):
+        # Other jobs publish versions too, so a batch is known by its own
+        # record inside the version that holds it, not by a version number.
+        name = batch_record(checkpoint_dir, batch_id)
+        later = [v for v in reversed(store.versions(raw)) if v > base]
+        version = next((v for v in later if fs.exists(spark, f"{store.path(raw, v)}/{name}")), None)
+        if version is not None:
+            record = f"{store.path(raw, version)}/{name}"
             # Applied before a failure: its data is in place and its files
             # are listed in the version; only archiving may be left.
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
-            files = [r[0] for r in spark.read.json(record).collect()] if fs.exists(spark, record) else []
+            files = [r[0] for r in spark.read.schema("path string").json(record).collect()]
         else:
             # One row per file read (a landed file, or one part of a landed
             # folder): as many as the batch has files, never data rows.
@@ -120,13 +131,12 @@ def ingest_landed_files(
             listing = spark.createDataFrame([(f,) for f in files], "path string")
 
             def remember(staging: str) -> None:
-                listing.coalesce(1).write.json(f"{staging}/{SOURCE_FILES}")
+                listing.coalesce(1).write.json(f"{staging}/{name}")
 
             apply_batch(
                 store,
                 batch.drop(LANDED_PATH),
                 raw,
-                version=version,
                 broadcast_rows=broadcast_rows,
                 file_order=(LANDED_TIME, LANDED_FILE),
                 annotate=remember,
@@ -165,7 +175,7 @@ def check_landed_files(
         target = f"{out_dir}/batch={batch_id}"
         if fs.exists(spark, f"{target}/_SUCCESS"):
             return
-        file_checks(batch.drop(LANDED_TIME, LANDED_PATH)).write.mode("append").parquet(target)
+        file_checks(batch.drop(LANDED_TIME, LANDED_PATH)).write.mode("overwrite").parquet(target)
 
     query = (
         landed_stream(spark, landing_dir, pattern, files_per_batch=files_per_batch)

@@ -173,7 +173,7 @@ def test_file_check_stream(spark, files_per_batch):
 
 
 def test_a_retried_stream_batch_is_not_applied_twice_but_still_archives(spark):
-    from requestflow.streaming.ingest import SOURCE_FILES, _base_version
+    from requestflow.streaming.ingest import _base_version, batch_record
 
     base = fresh()
     landing = landing_with_files(base)
@@ -186,12 +186,27 @@ def test_a_retried_stream_batch_is_not_applied_twice_but_still_archives(spark):
     marker = spark.createDataFrame([record("Z", street="already-applied")], RAW_SCHEMA)
     listing = spark.createDataFrame([("file:" + p,) for p in daily], "path string")
     store.publish("raw_requests", marker, version=first + 1,
-                  annotate=lambda staging: listing.coalesce(1).write.json(f"{staging}/{SOURCE_FILES}"))
+                  annotate=lambda staging: listing.coalesce(1).write.json(f"{staging}/{batch_record(ckpt, 0)}"))
     ingest_landed_files(store, landing, ckpt, archive_dir=archive)
     assert streets(store.read("raw_requests")) == ["already-applied"]
     assert sorted(os.listdir(archive)) == ["requests_daily_2024-01-12.json", "requests_daily_2024-01-13.json"]
 
 
+def test_a_version_published_by_another_job_does_not_hide_a_batch(spark):
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    ckpt = os.path.join(base, "ckpt")
+    ingest_landed_files(store, landing, ckpt)
+    store.publish("raw_requests", store.read("raw_requests"))
+    later = os.path.join(landing, "requests_daily_2024-01-14.json")
+    spark.createDataFrame([record("LATE", street="arrived")], RAW_SCHEMA).coalesce(1).write.json(os.path.join(base, "one"))
+    part = next(n for n in os.listdir(os.path.join(base, "one")) if n.startswith("part-"))
+    os.rename(os.path.join(base, "one", part), later)
+    ingest_landed_files(store, landing, ckpt)
+    assert "arrived" in streets(store.read("raw_requests"))
+
+
 def test_command_line_runs_the_jobs(spark, capsys):
     from requestflow.plans.cli import _parser, run
 

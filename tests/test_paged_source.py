@@ -80,3 +80,23 @@ def test_source_reads_recorded_slices_in_parallel(spark):
     rows = df.collect()
     assert sorted(r.sr_number for r in rows) == ["SR0000", "SR0001", "SR0002", "SR0010", "SR0011"]
     assert {(r.ward, r.duplicate, r.location.latitude) for r in rows} == {("7", True, "41.9")}
+
+
+def test_failed_requests_are_tried_again():
+    answers = [OSError("429"), TimeoutError("slow"), '[{"sr_number": "a"}]']
+
+    def fetch(where, limit, offset):
+        answer = answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    assert list(page_through(fetch, "w", 3, retries=2)) == [{"sr_number": "a"}]
+    with pytest.raises(PageError):
+        list(page_through(lambda *a: '[{"sr_number": "a"}, 5]', "w", 3, retries=0))
+
+
+def test_open_window_is_sliced():
+    slices = PagedRequestsReader({"url": "u", "start": "2024-01-01", "slices": "200"}, RAW_SCHEMA).partitions()
+    assert len(slices) == 200
+    assert [" < " in s.where for s in slices] == [True] * 199 + [False]

@@ -40,5 +40,6 @@ TEXT = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(203
 @given(texts=st.lists(TEXT, min_size=1, max_size=30))
 def test_parse_timestamp_matches_the_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.p for r in df.select(parse_timestamp("t").alias("p")).collect()]
-    assert got == [model(t) for t in texts]
+    rows = df.select(parse_timestamp("t", dates=True).alias("any"), parse_timestamp("t").alias("timed")).collect()
+    assert [r["any"] for r in rows] == [model(t) for t in texts]
+    assert [r.timed for r in rows] == [None if len(t) == 10 else model(t) for t in texts]

@@ -21,7 +21,8 @@ from requestflow.functions.parsing import days_between, parse_double, parse_time
 TIMES = [
     ("2024-04-15T09:30:05.123", dt.datetime(2024, 4, 15, 9, 30, 5, 123000)),
     ("2024-04-15 09:30:05", dt.datetime(2024, 4, 15, 9, 30, 5)),
-    ("2024-04-15", dt.datetime(2024, 4, 15)),
+    ("2024-04-15", None),
+    ("2024-04-15T09:30:05.123\n", None),
     ("2024-01-15T23:59:59.999", dt.datetime(2024, 1, 15, 23, 59, 59, 999000)),
     ("0000-00-00T00:00:00.000", None),
     ("N/A", None),
