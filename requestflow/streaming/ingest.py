@@ -10,15 +10,14 @@ trigger.
 
 The order of files matters: under the "source always wins" upsert rule, a
 late file's older rows must overwrite the newer rows that landed before it,
-exactly as when the file is applied on its own.  The ingest therefore
-either takes one file per micro-batch, or -- the default -- every pending
-file at once, reduced with ``latest_in_file_order`` to exactly the batch
-that applying them one by one amounts to.  The second rewrites the raw
-table once per trigger instead of once per file.
-
-``foreachBatch`` may run a batch again after a failure.  The ingest writes
-raw-table version ``base + batch_id + 1`` and skips a batch whose version
-is already published; the check stream writes one folder per batch id and
+exactly as when the file is applied on its own.  The ingest takes every
+pending file at once, so an extract's parts are never separated, and reduces
+them with ``latest_in_file_order`` to exactly the batch that applying them
+one by one amounts to.  The raw table is rewritten once per trigger.
+
+``foreachBatch`` may run a batch again after a failure.  The ingest keeps a
+record of the batch inside the raw-table version that it publishes and skips
+a batch that has one; the check stream writes one folder per batch id and
 skips one that is complete.  A retried batch therefore applies at most once.
 Consumed files move to the archive folder after their upsert is published;
 a retried batch moves whatever is still left, and reads nothing once its
@@ -30,6 +29,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +39,7 @@ from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS
 from requestflow.plans.pipeline import apply_batch
 from requestflow.schema import CHECK_SCHEMA, DAILY_GLOB, LANDED_FILE, LANDED_GLOB, RAW_SCHEMA
 from requestflow.sources import fs
-from requestflow.sources.landing import archive_to, landed_name
+from requestflow.sources.landing import archive_to, landed_name, landing_entry
 from requestflow.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -50,30 +50,18 @@ LANDED_PATH = "_landed_path"
 SOURCE_FILES = "_source_files"
 
 
-def landed_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    pattern: str,
-    files_per_batch: int | None = 1,
-) -> DataFrame:
-    """Landed files as a stream with ``landed_file`` and the file's landing time."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("mode", "FAILFAST")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def landed_stream(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
+    """Landed files as a stream with ``landed_file``, its path and its landing time."""
     return (
-        reader.json(f"{landing_dir.rstrip('/')}/{pattern}")
+        spark.readStream.schema(RAW_SCHEMA)
+        .option("mode", "FAILFAST")
+        .json(f"{landing_dir.rstrip('/')}/{pattern}")
         .withColumn(LANDED_FILE, landed_name())
         .withColumn(LANDED_TIME, F.col("_metadata.file_modification_time"))
-        .withColumn(LANDED_PATH, F.col("_metadata.file_path"))
+        .withColumn(LANDED_PATH, landing_entry())
     )
 
 
-def _landing_entry(path: str) -> str:
-    """The landing entry a read file belongs to: itself, or its folder if it is a part."""
-    head, _, tail = path.rstrip("/").rpartition("/")
-    return head if tail.startswith("part-") else path
-
-
 def _base_version(spark: SparkSession, checkpoint_dir: str, store: TableStore, raw: str) -> int:
     """The raw version the stream started from, fixed on its first run."""
     marker = f"{checkpoint_dir.rstrip('/')}/_base_version"
@@ -99,14 +87,11 @@ def ingest_landed_files(
     pattern: str = DAILY_GLOB,
     archive_dir: str | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    files_per_batch: int | None = None,
 ) -> int | None:
     """Upsert each newly landed daily file into the raw table, once, in landing order.
 
     The raw table must exist (seeded by the backfill).  Runs until the files
     present are consumed; returns the raw table's current version.
-    ``files_per_batch`` caps the files per micro-batch (``None``: all
-    pending files); the result is the same either way.
     """
     spark = store.spark
     base = _base_version(spark, checkpoint_dir, store, raw)
@@ -124,28 +109,30 @@ def ingest_landed_files(
             log.info("batch %s already applied as %s version %s", batch_id, raw, version)
             files = [r[0] for r in spark.read.schema("path string").json(record).collect()]
         else:
-            # One row per file read (a landed file, or one part of a landed
-            # folder): as many as the batch has files, never data rows.
-            parts = [r[0] for r in batch.select(LANDED_PATH).distinct().collect()]
-            files = sorted({_landing_entry(p) for p in parts})
-            listing = spark.createDataFrame([(f,) for f in files], "path string")
-
-            def remember(staging: str) -> None:
-                listing.coalesce(1).write.json(f"{staging}/{name}")
-
-            apply_batch(
-                store,
-                batch.drop(LANDED_PATH),
-                raw,
-                broadcast_rows=broadcast_rows,
-                file_order=(LANDED_TIME, LANDED_FILE),
-                annotate=remember,
-            )
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                # One row per landed extract, a handful a day; never data rows.
+                files = sorted(r[0] for r in batch.select(LANDED_PATH).distinct().collect())
+                listing = spark.createDataFrame([(f,) for f in files], "path string")
+
+                def remember(staging: str) -> None:
+                    listing.coalesce(1).write.json(f"{staging}/{name}")
+
+                apply_batch(
+                    store,
+                    batch.drop(LANDED_PATH),
+                    raw,
+                    broadcast_rows=broadcast_rows,
+                    file_order=(LANDED_TIME, LANDED_FILE),
+                    annotate=remember,
+                )
+            finally:
+                batch.unpersist()
         if archive_dir:
             archive_to(spark, files, archive_dir)
 
     query = (
-        landed_stream(spark, landing_dir, pattern, files_per_batch)
+        landed_stream(spark, landing_dir, pattern)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/stream")
         .trigger(availableNow=True)
@@ -161,7 +148,6 @@ def check_landed_files(
     out_dir: str,
     checkpoint_dir: str,
     pattern: str = LANDED_GLOB,
-    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the four batch checks on every landed file as it arrives.
 
@@ -178,7 +164,7 @@ def check_landed_files(
         file_checks(batch.drop(LANDED_TIME, LANDED_PATH)).write.mode("overwrite").parquet(target)
 
     query = (
-        landed_stream(spark, landing_dir, pattern, files_per_batch=files_per_batch)
+        landed_stream(spark, landing_dir, pattern)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

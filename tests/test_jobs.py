@@ -17,7 +17,7 @@ from requestflow.operators.quality import QualityGateError, require_unique
 from requestflow.operators.upsert import upsert_latest
 from requestflow.plans import pipeline
 from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
-from requestflow.sources.landing import pending_files, read_landed
+from requestflow.sources.landing import land_json_lines, pending_files, read_landed, records_as_json
 from requestflow.sources.tables import TableStore
 from requestflow.streaming.ingest import check_landed_files, ingest_landed_files
 
@@ -143,31 +143,29 @@ def test_stream_ingest_applies_each_file_once_in_landing_order(spark):
     assert "requests_daily_2024-01-14.json" in os.listdir(archive)
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_stream_ingest_equals_sequential_upserts(spark, files_per_batch):
+def test_stream_ingest_equals_sequential_upserts(spark):
     base = fresh()
     landing = landing_with_files(base)
     store = seeded_store(spark, base, landing)
     raw = store.read("raw_requests")
     for day in (DAY1, DAY2):
         raw = spark.createDataFrame(upsert_latest(raw, spark.createDataFrame(day, RAW_SCHEMA)).collect(), RAW_SCHEMA)
-    ingest_landed_files(store, landing, os.path.join(base, "ckpt"), files_per_batch=files_per_batch)
+    ingest_landed_files(store, landing, os.path.join(base, "ckpt"))
     assert spark_rows(store.read("raw_requests")) == spark_rows(raw)
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_file_check_stream(spark, files_per_batch):
+def test_file_check_stream(spark):
     base = fresh()
     landing = landing_with_files(base)
     ckpt = os.path.join(base, "ckpt")
     out = os.path.join(base, "checks")
-    checks = check_landed_files(spark, landing, out, ckpt, files_per_batch=files_per_batch)
+    checks = check_landed_files(spark, landing, out, ckpt)
     got = {(r.landed_file, r.check_name): (r.failing_rows, r.passed) for r in checks.collect()}
     assert len(got) == 12
     assert got[("requests_backfill_2024-01-13.json", "duplicate_sr_number")] == (2, False)
     assert got[("requests_daily_2024-01-13.json", "duplicate_sr_number")] == (0, True)
     # Restarting consumes nothing new and repeats nothing.
-    again = check_landed_files(spark, landing, out, ckpt, files_per_batch=files_per_batch)
+    again = check_landed_files(spark, landing, out, ckpt)
     assert again.count() == 12
     assert checks.where(F.col("landed_file").contains("tmp")).count() == 0
 
@@ -243,6 +241,39 @@ def test_stream_ingest_reads_a_folder_of_parts_as_one_file(spark):
     assert os.path.isdir(os.path.join(archive, "requests_daily_2024-01-14.json"))
 
 
+def land(spark, landing, name, records):
+    """Land ``records`` over several tasks, so the extract has several parts."""
+    rows = spark.createDataFrame(records, RAW_SCHEMA).repartition(3)
+    with_parts = records_as_json(rows, keep=[F.lit(name).alias("file_name")])
+    land_json_lines(spark, with_parts, landing)
+
+
+def test_a_landed_extract_is_checked_loaded_and_archived_whole_and_can_land_again(spark):
+    base = fresh()
+    landing = landing_with_files(base)
+    store = seeded_store(spark, base, landing)
+    ckpt, archive = os.path.join(base, "ckpt"), os.path.join(base, "archive")
+    name = "requests_daily_2024-01-14.json"
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        land(spark, landing, name, [record(f"N{i}", street=f"first-{i}") for i in range(40)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sum(n.startswith("part-") for n in os.listdir(os.path.join(landing, name))) > 1
+    checks = check_landed_files(spark, landing, os.path.join(base, "checks"), os.path.join(base, "ckpt-checks"))
+    assert checks.where(F.col("landed_file") == name).count() == 4
+    ingest_landed_files(store, landing, ckpt, archive_dir=archive)
+    assert sum(s.startswith("first-") for s in streets(store.read("raw_requests"))) == 40
+    assert name in os.listdir(archive) and name not in os.listdir(landing)
+    # A corrected extract of the same day.
+    land(spark, landing, name, [record("N0", street="corrected")])
+    ingest_landed_files(store, landing, ckpt, archive_dir=archive)
+    got = streets(store.read("raw_requests"))
+    assert "corrected" in got and "first-0" not in got and "first-1" in got
+
+
 def test_incremental_clean_refresh_equals_a_full_rebuild(spark, sf001):
     from requestflow import queries as q
     from requestflow.operators.clean import clean_rows
