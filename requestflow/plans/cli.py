@@ -1,7 +1,8 @@
 """Command line for the scheduled jobs, for ``spark-submit`` or ``python -m``.
 
+    python -m requestflow.plans.cli extract   --landing L --url U (--day 2024-04-15 | --backfill-as-of 2024-04-15T08:00:00)
     python -m requestflow.plans.cli backfill  --tables T --landing L
-    python -m requestflow.plans.cli daily-run --tables T --landing L --as-of 2024-04-16T08:00:00
+    python -m requestflow.plans.cli daily-run --tables T --landing L --as-of 2024-04-16T08:00:00 [--url U]
     python -m requestflow.plans.cli ingest    --tables T --landing L --checkpoint C [--archive A]
     python -m requestflow.plans.cli report    --tables T --day 2024-04-15
 
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from requestflow.functions.days import previous_day
 from requestflow.plans import pipeline
+from requestflow.plans.extract import extract_backfill, extract_day
 from requestflow.schema import BACKFILL_PREFIX, LANDING_SUFFIX
 from requestflow.sources.landing import pending_files, read_landed
 from requestflow.sources.tables import TableStore
@@ -30,6 +32,12 @@ from requestflow.streaming.ingest import ingest_landed_files
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="requestflow", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
+    e = sub.add_parser("extract")
+    e.add_argument("--landing", required=True, help="landing folder of extract files")
+    e.add_argument("--url", required=True, help="address of the request API")
+    span = e.add_mutually_exclusive_group(required=True)
+    span.add_argument("--day", help="land the requests created or changed on this day")
+    span.add_argument("--backfill-as-of", help="land the requests created in the 90 days before this time, and since")
     for name in ("backfill", "daily-run", "ingest", "report"):
         c = sub.add_parser(name)
         c.add_argument("--tables", required=True, help="root folder of the published tables")
@@ -37,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
             c.add_argument("--landing", required=True, help="landing folder of extract files")
         if name == "daily-run":
             c.add_argument("--as-of", required=True, help="run time; the report covers the day before")
+            c.add_argument("--url", default=None, help="address of the request API, to extract that day first")
         if name == "ingest":
             c.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
             c.add_argument("--archive", default=None, help="folder for consumed files")
@@ -46,13 +55,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
+    if args.command == "extract":
+        if args.day:
+            return {"landed": extract_day(spark, args.landing, args.day, url=args.url)}
+        return {"landed": extract_backfill(spark, args.landing, args.backfill_as_of, url=args.url)}
     store = TableStore(spark, args.tables)
     if args.command == "backfill":
         files = pending_files(spark, args.landing, BACKFILL_PREFIX + "*" + LANDING_SUFFIX)
         version, rows = pipeline.backfill(store, read_landed(spark, files).drop("landed_file"))
         return {"raw_version": version, "raw_rows": rows, "files": files}
     if args.command == "daily-run":
-        out = pipeline.daily_run(store, args.landing, args.as_of)
+        out = pipeline.daily_run(store, args.landing, args.as_of, {"url": args.url} if args.url else None)
         out["checks"] = [r.asDict() for r in out["checks"]]
         out["report_day"] = str(previous_day(args.as_of))
         return out

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from requestflow.functions.days import previous_day
 from requestflow.operators import metrics
-from requestflow.operators.clean import clean_rows
+from requestflow.operators.clean import clean_from_current, clean_rows
 from requestflow.operators.dedup import latest_in_file_order, latest_per_key
 from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_unique
 from requestflow.operators.report import daily_report
 from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, fits_broadcast, upsert
+from requestflow.plans.extract import extract_day
 from requestflow.schema import KEY, LANDED_FILE, RAW_SCHEMA
 from requestflow.sources import fs
 from requestflow.sources.landing import archive, pending_files, read_landed
@@ -169,7 +170,11 @@ def _source_version(store: TableStore, clean: str, version: int) -> int | None:
 
 
 def rebuild_clean(
-    store: TableStore, raw_rows: DataFrame, clean: str = CLEAN_TABLE, raw_version: int | None = None
+    store: TableStore,
+    raw_rows: DataFrame,
+    clean: str = CLEAN_TABLE,
+    raw_version: int | None = None,
+    one_per_key: bool = False,
 ) -> tuple[int, int]:
     """Rebuild the clean table from raw rows; promote only if keys are unique.
 
@@ -177,10 +182,12 @@ def rebuild_clean(
     Rows are sorted by creation time within each task before writing (no
     extra shuffle), so every file's row groups cover narrow time ranges and
     day filters on the published table skip most of them.  ``raw_version``,
-    when given, is recorded with the clean version.  Returns the published
+    when given, is recorded with the clean version.  ``one_per_key`` says
+    that the raw rows are already each key's latest.  Returns the published
     version and its row count.
     """
-    candidate = clean_rows(raw_rows).sortWithinPartitions("created_date")
+    rows = clean_from_current(raw_rows) if one_per_key else clean_rows(raw_rows)
+    candidate = rows.sortWithinPartitions("created_date")
     version = store.publish(clean, candidate, check=require_unique, annotate=_mark_source(store, raw_version))
     count = store.read(clean, version).count()
     log.info("clean table %s version %s: %s rows", clean, version, count)
@@ -256,11 +263,15 @@ def publish_report(store: TableStore, day, clean: str = CLEAN_TABLE, name: str =
     return store.publish(name, daily_report(store.read(clean), day))
 
 
-def daily_run(store: TableStore, landing_dir: str, as_of) -> dict:
-    """The scheduled job: load, clean, reporting tables, report on the day before ``as_of``.
+def daily_run(store: TableStore, landing_dir: str, as_of, extract: dict | None = None) -> dict:
+    """The scheduled job: extract, load, clean, reporting tables, report on the day before ``as_of``.
 
-    Each step starts only when the one before it succeeded.
+    ``extract`` holds the options of ``extract_day`` (at least the API's
+    ``url``); without it, the job loads what others have landed.  Each step
+    starts only when the one before it succeeded.
     """
+    if extract:
+        extract_day(store.spark, landing_dir, previous_day(as_of), **extract)
     load = daily_load(store, landing_dir)
     clean_version, clean_count, incremental = refresh_clean(store)
     reporting = refresh_reporting(store)

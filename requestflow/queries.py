@@ -43,7 +43,7 @@ from requestflow.operators.upsert import upsert as upsert_rows, upsert_latest as
 from requestflow.operators.value_maps import coordinate_map, fill_map, timestamp_map
 from requestflow.plans import pipeline
 from requestflow.schema import BACKFILL_PREFIX, LANDED_FILE, LANDING_SUFFIX, RAW_COLUMNS
-from requestflow.session import run_dir
+from requestflow.session import run_dir, stored
 from requestflow.sources import api
 from requestflow.sources.landing import files_to_archive, json_glob_scan as glob_scan_of, land_json_lines
 from requestflow.sources.tables import TableStore
@@ -96,22 +96,31 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ scans and filters
 
 
-def _report_failed_extracts(p: DataFrame) -> None:
-    # One row per failed extract: a handful at most.
-    for r in api.failed_extracts(p).collect():
-        log.warning("extract %s yields nothing; first bad page %s", r.extract_id, r.first_bad_page_id)
+def _report(rows: DataFrame, label: str, what: str) -> None:
+    """Write ``rows`` to a table of their own; if there are any, log how many and where."""
+    spark = rows.sparkSession
+    path = run_dir(spark, label)
+    rows.write.parquet(path)
+    n = spark.read.schema(rows.schema).parquet(path).count()
+    if n:
+        log.warning("%s %s, listed in %s", n, what, path)
 
 
-def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pages_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The pages and the stored outcome of each extract; failed ones are reported."""
     p = pages(spark, data_dir)
-    _report_failed_extracts(p)
-    return api.paged_api_scan(p)
+    outcomes = api.outcomes_of(p)
+    _report(api.failed_extracts(outcomes), "failed-extracts", "extracts yield nothing")
+    return p, outcomes
+
+
+def paged_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.paged_api_scan(*_pages_and_outcomes(spark, data_dir))
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pages(spark, data_dir)
-    for r in api.malformed_pages(p).collect():
-        log.warning("page %s of extract %s is not one complete JSON array", r.page_id, r.extract_id)
+    _report(api.malformed_pages(p), "malformed-pages", "pages are not one complete JSON array")
     return api.json_scan(p)
 
 
@@ -273,7 +282,7 @@ def _one_file(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
 def upsert(spark: SparkSession, data_dir: str, file_name=UPSERT_FILE) -> DataFrame:
     """The backfilled raw table after merging the distinct rows of one daily file."""
     target = backfill_records(spark, data_dir)
-    return upsert_rows(target, _one_file(spark, data_dir, file_name).distinct())
+    return upsert_rows(target, stored(_one_file(spark, data_dir, file_name).distinct(), "upsert-source"))
 
 
 def upsert_latest(spark: SparkSession, data_dir: str, file_name=UPSERT_FILE) -> DataFrame:
@@ -295,14 +304,14 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, check and publish the clean table; return the published table."""
     store = TableStore(spark, run_dir(spark, "clean"))
-    version, _ = pipeline.rebuild_clean(store, current_rows(feed(spark, data_dir)))
+    version, _ = pipeline.rebuild_clean(store, current_rows(feed(spark, data_dir)), one_per_key=True)
     return store.read(pipeline.CLEAN_TABLE, version)
 
 
 def refresh_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean table and the six reporting tables; list what was published."""
     store = TableStore(spark, run_dir(spark, "reporting"))
-    pipeline.rebuild_clean(store, current_rows(feed(spark, data_dir)))
+    pipeline.rebuild_clean(store, current_rows(feed(spark, data_dir)), one_per_key=True)
     versions = pipeline.refresh_reporting(store)
     counts = [
         store.read(name, v).agg(F.lit(name).alias("table_name"), F.lit(v).alias("version"), F.count(F.lit(1)).alias("row_count"))
@@ -315,11 +324,9 @@ def refresh_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every successful API extract as one JSON Lines file; list the files landed."""
+    """Land every successful API extract as JSON Lines under its dated name; list what landed."""
     landing = run_dir(spark, "landing")
-    p = pages(spark, data_dir)
-    _report_failed_extracts(p)
-    lines, files = api.extract_files(p)
+    lines, files = api.extract_files(*_pages_and_outcomes(spark, data_dir))
     land_json_lines(spark, lines, landing)
     return files
 

@@ -16,17 +16,14 @@ Two filters are supported, matching the two extracts of the pipeline:
   Slices stay disjoint: a slice takes rows created in it, plus rows
   modified in it whose creation time is missing or outside the window.
 
-Options: ``url``, ``start``, ``end``, ``mode``, ``slices`` (default 4,
-capped at 64 to bound the load on the API), ``page_size`` (default 5000),
-``retries`` (default 3), ``timeout`` (seconds, default 60).  A ``file://``
-url reads recorded responses laid out by ``recorded_path`` instead of
-calling a server.
+Options: ``url``, ``start``, ``end``, ``mode``, ``slices`` (default 4, the
+number of parallel readers), ``page_size`` (default 5000), ``retries``
+(default 3), ``timeout`` (seconds, default 60).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import time
 import urllib.parse
@@ -36,6 +33,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from requestflow.schema import RAW_SCHEMA
 
+FORMAT = "paged_requests"
 _FMT = "%Y-%m-%dT%H:%M:%S.000"
 
 
@@ -59,24 +57,6 @@ def slice_filter(mode: str, a: dt.datetime, b: dt.datetime | None, w0: dt.dateti
     return f"({created}) OR ({modified} AND {outside})"
 
 
-def recorded_path(root: str, where: str, offset: int) -> str:
-    """Where a recorded response of one page lives under ``root``."""
-    digest = hashlib.sha1(where.encode()).hexdigest()[:16]
-    return f"{root.rstrip('/')}/{digest}/{offset}.json"
-
-
-def fetch_text(url: str, where: str, limit: int, offset: int, timeout: float) -> str:
-    if url.startswith("file://"):
-        try:
-            with open(recorded_path(url[len("file://") :], where, offset)) as f:
-                return f.read()
-        except FileNotFoundError:
-            return "[]"
-    query = urllib.parse.urlencode({"$where": where, "$order": "sr_number", "$limit": limit, "$offset": offset})
-    with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as r:
-        return r.read().decode("utf-8")
-
-
 def page_through(fetch, where: str, page_size: int, retries: int = 3):
     """Yield the records of one filter, page by page, until a short page."""
     offset = 0
@@ -135,15 +115,16 @@ class PagedRequestsReader(DataSourceReader):
         bounds = [w0 + step * i for i in range(n)] + [w1]
         return [TimeSlice(slice_filter(mode, bounds[i], bounds[i + 1], w0, w1)) for i in range(n)]
 
+    def fetch(self, where: str, limit: int, offset: int) -> str:
+        """The response text of one page."""
+        query = urllib.parse.urlencode({"$where": where, "$order": "sr_number", "$limit": limit, "$offset": offset})
+        with urllib.request.urlopen(f"{self.options['url']}?{query}", timeout=float(self.options.get("timeout", 60))) as r:
+            return r.read().decode("utf-8")
+
     def read(self, partition: TimeSlice):
         o = self.options
-        url, timeout = o["url"], float(o.get("timeout", 60))
-
-        def fetch(where, limit, offset):
-            return fetch_text(url, where, limit, offset, timeout)
-
         fields = self.schema.fields
-        for rec in page_through(fetch, partition.where, int(o.get("page_size", 5000)), int(o.get("retries", 3))):
+        for rec in page_through(self.fetch, partition.where, int(o.get("page_size", 5000)), int(o.get("retries", 3))):
             yield tuple(_cell(rec.get(f.name), f.dataType) for f in fields)
 
 
@@ -152,7 +133,7 @@ class PagedRequestsSource(DataSource):
 
     @classmethod
     def name(cls):
-        return "paged_requests"
+        return FORMAT
 
     def schema(self):
         return RAW_SCHEMA

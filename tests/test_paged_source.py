@@ -15,12 +15,15 @@ import pytest
 from requestflow.sources.paged_source import (
     PageError,
     PagedRequestsReader,
+    PagedRequestsSource,
     page_through,
-    recorded_path,
-    register,
     slice_filter,
 )
+from requestflow.plans import pipeline
+from requestflow.plans.extract import extract_backfill, extract_day
 from requestflow.schema import RAW_SCHEMA
+from requestflow.sources.landing import pending_files
+from requestflow.sources.tables import TableStore
 
 
 def recs(start, n):
@@ -58,30 +61,54 @@ def test_changed_slices_are_disjoint():
     assert "created_date IS NULL OR created_date < '2024-04-15T00:00:00.000'" in first
 
 
-def test_source_reads_recorded_slices_in_parallel(spark):
-    root = tempfile.mkdtemp(prefix="requestflow-recorded-")
-    options = {"url": "file://" + root, "start": "2024-04-15T00:00:00", "end": "2024-04-16T00:00:00",
+def record_responses(spark, name: str, records_of) -> None:
+    """Register source ``name``, which answers from ``records_of(where)`` instead of a server."""
+
+    class Reader(PagedRequestsReader):
+        def fetch(self, where, limit, offset):
+            return json.dumps(records_of(where)[offset: offset + limit])
+
+    class Source(PagedRequestsSource):
+        @classmethod
+        def name(cls):
+            return name
+
+        def reader(self, schema):
+            return Reader(self.options, schema)
+
+    spark.dataSource.register(Source)
+
+
+def test_source_reads_slices_in_parallel(spark):
+    options = {"start": "2024-04-15T00:00:00", "end": "2024-04-16T00:00:00",
                "mode": "changed", "slices": "2", "page_size": "2", "retries": "0"}
     parts = PagedRequestsReader(options, RAW_SCHEMA).partitions()
-    assert len(parts) == 2
     bodies = {parts[0].where: recs(0, 3), parts[1].where: recs(10, 2)}
-    for where, data in bodies.items():
-        for offset in range(0, len(data) + 1, 2):
-            path = recorded_path(root, where, offset)
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(path, "w") as f:
-                json.dump(data[offset: offset + 2], f)
-    register(spark)
-    reader = spark.read.format("paged_requests")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    df = reader.load()
+    record_responses(spark, "recorded_slices", bodies.get)
+    df = spark.read.format("recorded_slices").options(**options).load()
     assert df.rdd.getNumPartitions() == 2
     rows = df.collect()
     assert sorted(r.sr_number for r in rows) == ["SR0000", "SR0001", "SR0002", "SR0010", "SR0011"]
     assert {(r.ward, r.duplicate, r.location.latitude) for r in rows} == {("7", True, "41.9")}
 
 
+def test_from_recorded_responses_to_the_report(spark):
+    base = tempfile.mkdtemp(prefix="requestflow-extract-")
+    landing, store = os.path.join(base, "landing"), TableStore(spark, os.path.join(base, "tables"))
+    seen = [r | {"sr_type": "Pothole", "status": "Open", "created_date": "2024-04-15T09:00:00.000",
+                 "last_modified_date": "2024-04-15T09:00:00.000"} for r in recs(0, 5)]
+    record_responses(spark, "recorded_day", lambda where: seen)
+    record_responses(spark, "recorded_nothing", lambda where: [])
+    assert extract_day(spark, landing, "2024-04-15", source="recorded_nothing") == []
+    assert pending_files(spark, landing) == []
+    assert extract_backfill(spark, landing, "2024-04-14T08:00:00", source="recorded_day", slices=1) == [
+        "requests_backfill_2024-04-14.json"]
+    pipeline.daily_run(store, landing, "2024-04-16T08:00:00", {"source": "recorded_day", "slices": 1, "page_size": 2})
+    report = {(r.section, r.rank): r.value for r in store.read("daily_report").collect()}
+    assert report[("totals", 1)] == 5
+    assert os.listdir(os.path.join(landing, "processed")) == ["requests_daily_2024-04-15.json"]
+
+
 def test_failed_requests_are_tried_again():
     answers = [OSError("429"), TimeoutError("slow"), '[{"sr_number": "a"}]']
 
