@@ -11,7 +11,7 @@ from .conftest import duck, duck_rows, spark_rows
 
 
 @pytest.fixture
-def chicago(spark):
+def other_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
     yield spark
@@ -23,5 +23,5 @@ def chicago(spark):
     [("daily_report", q.daily_report), ("lookback_filter", q.lookback_filter), ("archive_files", q.archive_files),
      ("changed_on_day", q.changed_on_day_rows), ("daily_volume", q.daily_volume)],
 )
-def test_results_ignore_the_session_time_zone(chicago, sf001, name, fn):
-    assert spark_rows(fn(chicago, sf001)) == duck_rows(duck(sf001), ORACLE_SQL[name])
+def test_results_ignore_the_session_time_zone(other_zone, sf001, name, fn):
+    assert spark_rows(fn(other_zone, sf001)) == duck_rows(duck(sf001), ORACLE_SQL[name])
