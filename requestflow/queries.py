@@ -4,7 +4,8 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``request_feed.parquet`` (landed records, one row per record per landed
 file), ``api_pages.parquet`` (raw API responses, one row per page) and
 ``landing_files.parquet`` (the landing folder's listing), and returns a
-DataFrame.  Day-based queries take their day as a keyword with a default.
+DataFrame.  Some also read ``request_corrections.parquet`` (records of later
+daily files) or ``api_responses.parquet`` (every try of every API page).  Day-based queries take their day as a keyword with a default.
 
 Queries about "the clean table" compute it as the state the daily pipeline
 reaches: the backfill seeds the raw table, every daily file is applied in
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.operators import metrics, report
+from requestflow.operators.changes import clean_changes as changes_of
 from requestflow.operators.clean import clean_from_current, clean_projection, require_fields
 from requestflow.operators.dedup import current_rows, latest_per_key
 from requestflow.operators.filters import (
@@ -30,6 +32,7 @@ from requestflow.operators.filters import (
     lookback_filter as lookback_of,
     updated_on_day,
 )
+from requestflow.operators.incidents import PARENT, duplicate_incidents as incidents_of
 from requestflow.operators.quality import (
     approx_batch_profile as approx_profile_of,
     batch_checks as checks_of,
@@ -41,7 +44,7 @@ from requestflow.operators.quality import (
 from requestflow.operators.replay import replay_reports
 from requestflow.operators.upsert import upsert as upsert_rows, upsert_latest as upsert_latest_rows
 from requestflow.operators.value_maps import coordinate_map, fill_map, timestamp_map
-from requestflow.plans import pipeline
+from requestflow.plans import pipeline, recorded
 from requestflow.schema import BACKFILL_PREFIX, LANDED_FILE, LANDING_SUFFIX, RAW_COLUMNS
 from requestflow.session import run_dir, stored
 from requestflow.sources import api
@@ -67,6 +70,15 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/request_feed.parquet")
 
 
+def corrected_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed records and those of the later files that correct them."""
+    return spark.read.parquet(f"{data_dir}/request_feed.parquet", f"{data_dir}/request_corrections.parquet")
+
+
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/api_responses.parquet")
+
+
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/api_pages.parquet")
 
@@ -211,6 +223,12 @@ def open_backlog(spark: SparkSession, data_dir: str, as_of=BACKLOG_AS_OF) -> Dat
     return metrics.open_backlog(clean_table(spark, data_dir), as_of)
 
 
+def duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per incident, after the corrections."""
+    current = current_rows(corrected_feed(spark, data_dir))
+    return incidents_of(require_fields(clean_projection(current, keep=(PARENT,))))
+
+
 # --------------------------------------------------------------- report
 
 
@@ -267,6 +285,11 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_overwrites_of(feed(spark, data_dir))
 
 
+def clean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every daily file, corrections included, changed in the clean table."""
+    return changes_of(corrected_feed(spark, data_dir))
+
+
 def uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the raw table right after the backfill: every backfill row as received."""
     return uniqueness_of(backfill_records(spark, data_dir))
@@ -330,3 +353,22 @@ def api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     land_json_lines(spark, lines, landing)
     return files
 
+
+def _seeded_from_api(spark: SparkSession, data_dir: str, label: str):
+    """The recorded responses, the pages to land, a landing folder and a store with the backfilled raw table."""
+    base, found = run_dir(spark, label), responses(spark, data_dir)
+    store, landing, wanted = TableStore(spark, f"{base}/tables"), f"{base}/landing", recorded.choose_pages(found)
+    recorded.backfill(store, landing, found, wanted)
+    return found, wanted, landing, store
+
+
+def api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded 90-day extract and seed the raw table with it; return that table."""
+    *_, store = _seeded_from_api(spark, data_dir, "api-backfill")
+    return store.read(pipeline.RAW_TABLE)
+
+
+def api_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From recorded responses to the report of every scheduled run since the backfill."""
+    found, wanted, landing, store = _seeded_from_api(spark, data_dir, "api-to-report")
+    return recorded.catch_up(store, landing, found, wanted)

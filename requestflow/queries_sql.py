@@ -2,7 +2,7 @@
 
 Each ``<NAME>_SQL`` constant states what the query of the same name in
 ``requestflow.queries`` returns, written independently in plain SQL over the
-views ``request_feed``, ``api_pages`` and ``landing_files``.  Tests run both
+views ``request_feed``, ``request_corrections``, ``api_pages`` and ``landing_files``.  Tests run both
 and compare.  Where a query leaves a choice open (which of several rows tied
 on the greatest version is kept, which groups tied at a top-k cut-off are
 listed), the SQL and the query use the same explicit tie-breakers.
@@ -480,7 +480,58 @@ ranked AS (
   FROM named WHERE file_name IS NOT NULL AND record_count > 0)
 SELECT file_name, extract_id, record_count, first_fetched_at FROM ranked WHERE rn = 1"""
 
+_AUDITED = ("sr_type", "ward", "status", "created_date", "last_modified_date", "closed_date", "latitude", "longitude")
+
+# Each load of a key next to the one before it; the backfill stands before every daily file.
+CLEAN_CHANGES_SQL = f"""
+WITH landed AS (
+  SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_corrections),
+placed AS (
+  SELECT *, {_IS_DAILY.format(c='landed_file')} AS daily FROM landed
+  WHERE sr_number IS NOT NULL AND ({_IS_DAILY.format(c='landed_file')} OR {_IS_BACKFILL.format(c='landed_file')})),
+states AS (
+  SELECT *, row_number() OVER (PARTITION BY sr_number ORDER BY daily, landed_at, landed_file) AS load FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number, landed_file ORDER BY last_modified_date DESC NULLS LAST) AS rn
+    FROM placed) WHERE rn = 1),
+typed AS ({_typed_select('states').replace('duplicate, legacy_record', 'duplicate, legacy_record, load, daily, landed_file')}),
+sides AS (
+  SELECT a.landed_file, a.sr_number, b.sr_number IS NOT NULL AS had, a.created_date IS NOT NULL AS has,
+    {', '.join(f'b.{c} AS before_{c}' for c in _AUDITED)},
+    {', '.join(f'CASE WHEN a.created_date IS NOT NULL THEN a.{c} END AS after_{c}' for c in _AUDITED)},
+    {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in CLEAN_COLUMNS)} AS differs
+  FROM typed a LEFT JOIN typed b ON a.sr_number = b.sr_number AND a.load = b.load + 1 AND b.created_date IS NOT NULL
+  WHERE a.daily)
+SELECT landed_file, sr_number, CASE WHEN NOT had THEN 'added' WHEN NOT has THEN 'removed' ELSE 'changed' END AS change,
+  {', '.join(f'before_{c}' for c in _AUDITED)}, {', '.join(f'after_{c}' for c in _AUDITED)}
+FROM sides WHERE (had OR has) AND differs"""
+
+# Every chain is followed step by step; a loop is left when it meets a request a second time.
+DUPLICATE_INCIDENTS_SQL = f"""
+WITH RECURSIVE landed AS (
+  SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_corrections),
+current_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number
+      ORDER BY landed_at DESC, landed_file DESC, last_modified_date DESC NULLS LAST) AS rn
+    FROM landed) WHERE rn = 1),
+clean AS (
+  SELECT sr_number, parent_sr_number AS parent, {_ts('created_date')} AS created, {_ts('closed_date')} AS closed
+  FROM current_rows WHERE sr_number IS NOT NULL AND {_ts('created_date')} IS NOT NULL),
+walk AS (
+  SELECT sr_number, sr_number AS last, [sr_number] AS seen, false AS looped FROM clean
+  UNION ALL
+  SELECT w.sr_number, c.parent, list_append(w.seen, c.parent), list_contains(w.seen, c.parent)
+  FROM walk w JOIN clean c ON w.last = c.sr_number WHERE c.parent IS NOT NULL AND NOT w.looped),
+ends AS (
+  SELECT sr_number, CASE WHEN looped THEN list_min(list_slice(seen, list_position(seen, last), len(seen))) ELSE last END AS incident
+  FROM (SELECT *, row_number() OVER (PARTITION BY sr_number ORDER BY len(seen) DESC) AS rn FROM walk) WHERE rn = 1)
+SELECT incident AS incident_number, count(*)::BIGINT AS request_count, count(*) FILTER (WHERE closed IS NULL)::BIGINT AS open_count,
+  min(created) AS first_created, max(created) AS last_created
+FROM ends JOIN clean USING (sr_number) GROUP BY incident"""
+
 ORACLE_SQL = {
+    "clean_changes": CLEAN_CHANGES_SQL,
+    "duplicate_incidents": DUPLICATE_INCIDENTS_SQL,
     "latest_per_key": LATEST_PER_KEY_SQL,
     "clean_projection": CLEAN_PROJECTION_SQL,
     "require_fields": REQUIRE_FIELDS_SQL,

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row, SparkSession
 
-TABLES = ("request_feed", "api_pages", "landing_files")
+TABLES = ("request_feed", "request_corrections", "api_pages", "landing_files")
 
 
 @pytest.fixture(scope="session")

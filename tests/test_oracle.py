@@ -49,6 +49,8 @@ QUERY_OF = {
     "paged_api_scan": q.paged_api_scan,
     "api_extract": q.api_extract,
     "replay_daily_runs": q.replay_daily_runs,
+    "clean_changes": q.clean_changes,
+    "duplicate_incidents": q.duplicate_incidents,
 }
 
 
