@@ -154,7 +154,8 @@ def verified(pairs: DataFrame, texts: DataFrame, rows: DataFrame, n: int, percen
     """A stored table of those of ``pairs`` (a, b) of sets that share ``percent`` of their union."""
     pairs = stage(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    wanted = stage(rows.select("set", "key").join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key")), "wanted")
+    one = F.min(F.struct("key", F.xxhash64("id", "key").alias("row"))).alias("one")
+    wanted = stage(rows.select("set", "key", "id").join(wanted, "set", "left_semi").groupBy("set").agg(one).select("set", "one.*"), "wanted")
 
     def read(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(batches_, "text"):
@@ -162,10 +163,10 @@ def verified(pairs: DataFrame, texts: DataFrame, rows: DataFrame, n: int, percen
             batch = batch.take(pa.array(np.unique(names, return_index=True)[1]))
             yield pa.record_batch({"set": batch.column("set"), "grams": pa.array([x.view(np.int64) for x in ngram_sets(batch.column("text"), n)], pa.list_(pa.int64()))})
 
-    # At most 2**20 rows whatever the input, so safe to broadcast: texts that no pair asks for aren't shuffled.
-    slot = F.pmod("key", F.lit(1 << 20)).alias("slot")
-    asked = texts.select("key", "text", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
-    sets = stage(asked.join(wanted.hint("merge"), "key").select("set", "text").mapInArrow(read, "set long, grams array<long>").groupBy("set").agg(F.first("grams").alias("grams")), "sets")
+    # At most 2**20 rows whatever the input, so safe to broadcast: neither texts that no pair asks for nor their copies are shuffled.
+    slot = lambda row: F.pmod(row, F.lit(1 << 20)).alias("slot")
+    asked = texts.select("key", "text", slot(F.xxhash64("id", "key"))).join(F.broadcast(wanted.select(slot(F.col("row"))).distinct()), "slot", "left_semi")
+    sets = stage(asked.join(wanted.drop("row").hint("merge"), "key").select("set", "text").mapInArrow(read, "set long, grams array<long>").groupBy("set").agg(F.first("grams").alias("grams")), "sets")
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
