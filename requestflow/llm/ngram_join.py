@@ -113,9 +113,11 @@ def profiles(texts: DataFrame, n: int, percent: int, common: tuple[np.ndarray, n
     return stage(texts.mapInArrow(profile, f"id {kind}, key long, size long, set long, part long, last long, prefix array<long>"), "profiles")
 
 
-def shared_places(rows: DataFrame) -> DataFrame:
+def shared_places(rows: DataFrame, mixed: DataFrame) -> DataFrame:
     """Where groups share prefix n-grams: gram, part, size, place, and the hub of the gram with its size and place.
 
+    A group in ``mixed`` (part) has several sets, which share its n-grams
+    among each other, so these stay even if no other group holds them.
     A common n-gram (a negative key) is spread over ``SPREAD`` tasks, each
     with a hub of its own; one of these becomes the hub of all.
     """
@@ -124,7 +126,10 @@ def shared_places(rows: DataFrame) -> DataFrame:
     near = Window.partitionBy("gram", "spread").orderBy("place", "part")
     hub = F.struct("place", "part", "size")
     found = places.withColumn("spread", spread).withColumn("hub", F.first(hub).over(near)).withColumn("next", F.lead("part").over(near))
-    several = stage(found.where("gram < 0 or next is not null or hub.part != part").select("gram", "part", "size", "place", "hub"), "places")
+    # At most 2**20 rows whatever the input, so safe to broadcast; a group that only shares a slot stays too, which costs space but no links.
+    slot = F.pmod("part", F.lit(1 << 20)).alias("slot")
+    flagged = found.withColumn("slot", slot).join(F.broadcast(mixed.select(slot, F.lit(True).alias("mixed")).distinct()), "slot", "left")
+    several = stage(flagged.where("gram < 0 or next is not null or hub.part != part or mixed").select("gram", "part", "size", "place", "hub"), "places")
     hubs = stage(several.where("gram < 0").groupBy("gram").agg(F.min("hub").alias("first")), "hubs")
     return several.join(hubs, "gram", "left").withColumn("hub", F.coalesce("first", "hub")).drop("first")
 
@@ -185,10 +190,11 @@ def linked(docs: DataFrame, id: str, text: str, n: int, percent: int) -> DataFra
     """id, key (a hash of the text), size and component of every row of ``docs``; links join components."""
     texts = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     rows = profiles(texts, n, percent, common_ngrams(texts, n))
-    places = stage(shared_places(rows), "shared")
     classes = stage(rows.where("size > 0").select("part", "set", "size", "last").distinct(), "classes")
     length = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1
     groups = stage(classes.groupBy("part").agg(F.min("set").alias("first"), F.first("size").alias("size"), F.first("last").alias("last")).withColumn("length", length), "groups")
+    mixed = classes.groupBy("part").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least != most")
+    places = stage(shared_places(rows, mixed), "shared")
 
     near = places.where("part != hub.part").where(reachable(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"), percent))
     near = close(near.select(F.col("hub.part").alias("a"), F.col("part").alias("b")).distinct(), places, groups, percent)

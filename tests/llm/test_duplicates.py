@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+
 from requestflow.llm import exact_dedup, ngram_join, repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +58,19 @@ def test_near_duplicate_components(docs, rows, none):
     assert ngram_join.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_within_a_group_of_rare_ngrams(spark, monkeypatch):
+    """Of three texts that begin alike, only the last two are near copies; in some triples all three have one prefix."""
+    none = np.zeros(0, np.uint64)
+    monkeypatch.setattr(ngram_join, "common_ngrams", lambda texts, n: (none, none))
+    texts = []
+    for i in range(200):
+        begin = " ".join(f"w{i}n{k}" for k in range(10))
+        texts += [f"{begin} a{i} b{i} c{i}", f"{begin} x{i} y{i} z{i}", f"{begin} x{i} y{i} q{i}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert got == {i: i - (i % 3 == 2) for i in range(600)}
+
+
 def test_repeated_passages(docs, rows, none):
     texts = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))
@@ -71,6 +86,4 @@ def test_repeated_passages(docs, rows, none):
 
 
 def test_intervals_merge():
-    import numpy as np
-
     assert repeated_passages.intervals(np.array([9, 0, 1, 4, 20]), 5) == [(0, 14), (20, 25)]
