@@ -2,7 +2,7 @@
 
 A document is rejected when a measure of its text (symbols, repeated lines,
 repeated words, capitals) passes a cutoff.  Cutoffs are set for each stratum
-from documents labelled good or bad.  An exact binomial test shows, for a
+from documents labelled good or bad; small strata share theirs.  An exact binomial test shows, for a
 whole set of cutoffs at once, that the share of good documents that they
 reject stays below a stated risk.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from requestflow.llm.staging import fresh
+from requestflow.llm.staging import fresh, stage
 from requestflow.llm.words import BLOCK, hashed, mix, raw, slices, windows, words
 
 REPEAT = 8
@@ -80,37 +80,97 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def certified_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float) -> int:
-    """The cutoff for one measure, from counts of good and bad documents at each step; ``STEPS`` rejects nothing.
+    """The cutoff for one scale, from counts of good and bad documents at each step; the last step rejects nothing.
 
     Cutoffs are tested from the loosest on, and the first that fails ends the
-    search, so one stratum and measure spends ``error`` once.  Of those that
-    pass, the loosest that still rejects nearly all the bad documents within
-    reach is taken: good ones shouldn't pay for nothing.
+    search, so one scale spends ``error`` once.  Of those that pass, the
+    loosest that still rejects nearly all the bad documents within reach is
+    taken: good ones shouldn't pay for nothing.
     """
     above = lambda x: x[::-1].cumsum()[::-1] - x
-    lost, caught, n, strictest = above(good), above(bad), int(good.sum()), STEPS
-    for cutoff in range(STEPS - 1, -1, -1):
-        if lost[cutoff] > risk * n or binomial_tail(int(lost[cutoff]), n, risk) > error:
+    lost, caught, n, last = above(good), above(bad), int(good.sum()), len(good) - 1
+    strictest = last
+    for cutoff in range(last - 1, -1, -1):
+        tested = strictest < last and lost[cutoff] == lost[strictest]
+        if not tested and (lost[cutoff] > risk * n or binomial_tail(int(lost[cutoff]), n, risk) > error):
             break
         strictest = cutoff
-    return int(np.flatnonzero(caught[strictest:] >= 0.98 * caught[strictest])[-1]) + strictest if caught[strictest] else STEPS
+    return int(np.flatnonzero(caught[strictest:] >= 0.98 * caught[strictest])[-1]) + strictest if caught[strictest] else last
 
 
-def cutoffs(measured: DataFrame, labels: DataFrame, id: str, counted: str, stratum: str, risk: float = RISK, error: float = ERROR) -> dict[tuple[str | None, str], int]:
-    """A certified cutoff for each stratum and measure, from all labelled documents.
+def severities(bad: np.ndarray) -> np.ndarray:
+    """One scale for all measures: the severity of each step of each measure, from counts of bad documents there.
 
-    ``labels`` has ``id`` and quality (1 good, 0 bad).  ``risk`` is split over
-    the measures and ``error`` over strata and measures (Bonferroni).  The
-    driver gets one row per stratum, measure and step.
+    A document is as severe as its worst measure, so a cutoff on the scale
+    is a cutoff for every measure.  Steps that catch many bad documents for
+    the range that they reject are the most severe; those that catch none
+    have severity 0.  Good documents have no say in this, which keeps a later
+    test on them exact.
+    """
+    steps = []
+    for measure, counted in enumerate(bad):
+        above, at = counted[::-1].cumsum()[::-1] - counted, STEPS
+        while above[at] < above[0]:
+            gain = (above[:at] - above[at]) / (at - np.arange(at))
+            to = int(gain.argmax())
+            steps += [(gain[to], measure, step) for step in range(to + 1, at + 1)]
+            at = to
+    out = np.zeros(bad.shape, np.int64)
+    for severity, (_, measure, step) in enumerate(sorted(steps), 1):
+        out[measure, step] = severity
+    return out
+
+
+def strata_groups(good: dict[str | None, int], risk: float, error: float) -> dict[str | None, int]:
+    """The group of each stratum, from its number of good documents: its own, or 0 for all that are too small to certify anything."""
+    enough = log(error / max(1, len(good))) / log1p(-risk)
+    large = [s for s, n in good.items() if n >= enough]
+    return {s: large.index(s) + 1 if s in large else 0 for s in good}
+
+
+def cutoffs(measured: DataFrame, labels: DataFrame, id: str, counted: str, stratum: str, risk: float = RISK, error: float = ERROR) -> tuple[dict[str | None, list[int]], list[int]]:
+    """Certified cutoffs for the measures, in their order: by stratum, and for all other strata together.
+
+    ``labels`` has ``id`` and quality (1 good, 0 bad).  All cutoffs of a
+    stratum are tested as one rule against the whole ``risk``; ``error`` is
+    split over the rules (Bonferroni).  Strata with too few good documents
+    for a rule of their own share one.  The driver gets one row per stratum,
+    measure and step.
     """
     kinds = measures(counted)
     known = labels.where("quality is not null").groupBy(id).agg(F.max("quality").alias("quality"))
-    steps = measured.select(id, F.col(stratum).alias("stratum"), F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("step")) for k, v in kinds.items()])).alias("m"))
-    rows = steps.join(known, id).groupBy("stratum", "m.measure", "m.step").agg(F.count(F.when(F.col("quality") == 1, 1)).alias("good"), F.count(F.when(F.col("quality") == 0, 1)).alias("bad")).collect()
-    tables: dict = {}
-    for r in rows:
-        tables.setdefault((r.stratum, r.measure), np.zeros((2, STEPS + 1), np.int64))[:, r.step] = r.good, r.bad
-    return {k: certified_cutoff(*t, risk / len(kinds), error / len(tables)) for k, t in tables.items()}
+    steps = measured.select(id, F.col(stratum).alias("stratum"), F.array(*kinds.values()).alias("steps"), base_failed(counted).alias("failed"))
+    steps = stage(steps.join(known, id).select("stratum", "steps", (F.col("quality") == 1).alias("good"), ((F.col("quality") == 0) & ~F.col("failed")).alias("bad")), "steps")
+    number = lambda c: F.count(F.when(F.col(c), 1)).alias(c)
+    good: dict = {}
+    bad: dict = {}
+    for r in steps.select("stratum", "good", "bad", F.posexplode("steps").alias("measure", "step")).groupBy("stratum", "measure", "step").agg(number("good"), number("bad")).collect():
+        good[r.stratum] = good.get(r.stratum, 0) + (r.good if r.measure == 0 else 0)
+        bad.setdefault(r.stratum, np.zeros((len(kinds), STEPS + 1), np.int64))[r.measure, r.step] = r.bad
+    group = strata_groups(good, risk, error)
+    scales = {g: severities(sum(bad[s] for s in group if group[s] == g)) for g in set(group.values())}
+    nothing = [STEPS] * len(kinds)
+    if not group:
+        return {}, nothing
+
+    kind = steps.schema["stratum"].dataType.simpleString()
+    table = steps.sparkSession.createDataFrame([(s, g, scales[g].tolist()) for s, g in group.items()], f"name {kind}, group int, scale array<array<int>>")
+    severity = F.array_max(F.zip_with("scale", "steps", lambda scale, step: F.get(scale, step)))
+    rows = steps.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("name"))).groupBy("group", severity.alias("severity")).agg(number("good"), number("bad")).collect()
+    found = {}
+    for g, scale in scales.items():
+        split = np.zeros((2, int(scale.max()) + 1), np.int64)
+        for r in rows:
+            if r.group == g:
+                split[:, r.severity] = r.good, r.bad
+        most = certified_cutoff(*split, risk, error / len(scales))
+        found[g] = [int(np.flatnonzero(s <= most)[-1]) for s in scale]
+    return {s: found[g] for s, g in group.items() if g}, found.get(0, nothing)
+
+
+def base_failed(c: str) -> Column:
+    """Whether a text has under 20 words, or over 30 % of them in repeated passages; ``c`` is a struct of ``COUNTS``."""
+    return (F.col(f"{c}.n_words") < 20) | (100 * F.col(f"{c}.n_repeat_words") > 30 * F.col(f"{c}.n_words"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
@@ -118,16 +178,18 @@ def judge(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
 
     Texts under 20 words, or with over 30 % of their words in repeated
     passages, fail at once.  The others are kept unless a measure passes the
-    certified cutoff of their stratum; a stratum with too few labels has none.
+    certified cutoff of their stratum, or the one shared by all strata with
+    too few labels; if these have too few together, they have no cutoffs.
     """
     measured = docs.withColumn("counts", counts(F.col(text)))
-    found = cutoffs(measured, labels, id, "counts", stratum, risk, error)
+    own, shared = cutoffs(measured, labels, id, "counts", stratum, risk, error)
     over = F.lit(False)
-    for (value, measure), cutoff in found.items():
-        if cutoff < STEPS:
-            over = over | (F.col(stratum).eqNullSafe(F.lit(value)) & (measures("counts")[measure] > cutoff))
-    failed = (F.col("counts.n_words") < 20) | (100 * F.col("counts.n_repeat_words") > 30 * F.col("counts.n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~over)
+    for i, measure in enumerate(measures("counts").values()):
+        cutoff = F.lit(shared[i])
+        for value, found in own.items():
+            cutoff = F.when(F.col(stratum).eqNullSafe(F.lit(value)), found[i]).otherwise(cutoff)
+        over = over | (measure > cutoff)
+    return measured.withColumn("base_failed", base_failed("counts")).withColumn("kept", ~F.col("base_failed") & ~over)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
