@@ -15,14 +15,14 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requestflow.llm.spans import Span, free, span_column
+from requestflow.llm.spans import Span, gaps, span_column
 
 KINDS = ("assign", "access", "hex", "random")
 WINDOW = 20
 #: Bits for each character that a window must hold, by character class.
 HEX_BITS, LOWER_BITS, MIXED_BITS = 2.9, 3.6, 3.7
 #: UUIDs, dates and times, dotted or dashed words and numbers, file paths.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*", r"([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*")
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-][0-9]{2}([-_]?[0-9]{2}){0,2}([-_][0-9]{1,9})?(Z|[+-][0-9]{2}-?[0-9]{2})?)?", r"([A-Za-z]+|[0-9]+)([-_/=+]+([A-Za-z]+|[0-9]+))*[-_/=+]*")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -69,15 +69,16 @@ def bits_needed(text: str) -> float:
 
 
 def random_strings(text: str, known: list[Span], allowed: re.Pattern) -> list[Span]:
-    """Parts of long strings whose windows look random, apart from ``known`` spans and allowed strings."""
+    """Parts of long strings whose windows look random, apart from allowed strings; ``known`` spans are cut out first."""
     found = []
-    for m in _CANDIDATE.finditer(text) if _DIGIT.search(text) else ():
-        if allowed.fullmatch(m[0]) or not free(m.start(), m.end(), known):
-            continue
-        least = bits_needed(m[0])
-        high = [i for i, bits in enumerate(entropies(m[0])) if bits >= least]
-        if high:
-            found.append((m.start() + high[0], m.start() + high[-1] + WINDOW, "random"))
+    for start, end in gaps(len(text), known) if _DIGIT.search(text) else ():
+        for m in _CANDIDATE.finditer(text, start, end):
+            if allowed.fullmatch(m[0]):
+                continue
+            least = bits_needed(m[0])
+            high = [i for i, bits in enumerate(entropies(m[0])) if bits >= least]
+            if high:
+                found.append((m.start() + high[0], m.start() + high[-1] + WINDOW, "random"))
     return found
 
 

@@ -35,6 +35,16 @@ def span_column(base: Callable[[str], list[Span]], more: Callable[[str, list[Spa
     return find
 
 
+def gaps(length: int, taken: list[Span]) -> list[tuple[int, int]]:
+    """The ranges of a text of ``length`` that no span of ``taken`` covers."""
+    out, at = [], 0
+    for start, end, _ in sorted(taken):
+        if start > at:
+            out.append((at, start))
+        at = max(at, end)
+    return [*out, (at, length)] if at < length else out
+
+
 def free(start: int, end: int, taken: list[Span]) -> bool:
     """Whether no span of ``taken`` overlaps the range."""
     return all(end <= s or e <= start for s, e, _ in taken)
