@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestflow.llm.boosting import fit, probability
-from requestflow.llm.spans import Span, free, span_column
+from requestflow.llm.spans import Span, span_column
 
 KINDS = ("email", "ip", "card", "phone", "contact", "number", "account")
 EXAMPLES = 4_000
@@ -31,9 +31,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 GENERATORS = {
     "contact": re.compile(r"(?<![\w.])\w[\w.+-]{0,63} ?(?:\(at\)|\[at\]| at ) ?\w[\w-]{0,62} ?(?:\(dot\)|\[dot\]| dot |\.) ?[a-z]{2,12}\b"),
-    "number": re.compile(r"(?<![\w.,/-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?![\w/%]|[.,][0-9])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
 }
+#: A group of digits that isn't part of a word, and what may stand between neighbouring groups.
+_GROUP = re.compile(r"(?<!\w)[0-9]++(?![\w%])")
+_BETWEEN = re.compile(r"[ ()./-]{1,2}")
+_LEFT, _RIGHT = re.compile(r"[0-9]([ ().,/-]{1,2})$"), re.compile(r"([ ().,/-]{1,2})[0-9]")
 #: Words that stand before personal numbers and addresses, and before other numbers.
 PERSONAL = re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|social|security|card|iban|account|contact|mail|email|reach|write)\b", re.I)
 OTHER = re.compile(r"\b(?:version|order|invoice|isbn|date|since|from|year|total|price|no|number|page|part|ticket|build|id)\b|[$€£#]\s*$", re.I)
@@ -74,23 +77,42 @@ def known_data(text: str) -> list[Span]:
 
 
 def features(text: str, start: int, end: int, kind: str) -> list[int]:
-    """Format and context of a span as small whole numbers."""
+    """Format and context of a span as small whole numbers; among them, how closely other digits stand beside it."""
     span, before = text[start:end], text[max(0, start - 30) : start]
     groups = re.findall(r"[0-9]+", span)
     shape = [min(len(g), 9) for g in groups[:4]] + [0] * (4 - min(4, len(groups)))
     count = sum(map(len, groups))
+    left, right = _LEFT.search(text[max(0, start - 3) : start]), _RIGHT.match(text[end : end + 3])
+    beside = [0 if m is None else 2 if m[1].strip(" ,") else 1 for m in (left, right)]
     marks = [span.count(c) > 0 for c in "( -./"]
-    return [list(GENERATORS).index(kind), min(count, 20), min(len(groups), 9), *shape, *map(int, marks), int(12 <= count <= 19 and luhn("".join(groups))), int(bool(PERSONAL.search(before))), int(bool(OTHER.search(before))), int("at)" in span or "at]" in span)]
+    return [KINDS.index(kind), *beside, min(count, 20), min(len(groups), 9), *shape, *map(int, marks), int(12 <= count <= 19 and luhn("".join(groups))), int(bool(PERSONAL.search(before))), int(bool(OTHER.search(before))), int("at)" in span or "at]" in span)]
+
+
+def numbers(text: str) -> list[Span]:
+    """Every run of neighbouring digit groups with 7 to 19 digits."""
+    groups, found = [m.span() for m in _GROUP.finditer(text)], []
+    for i, (start, _) in enumerate(groups):
+        count, last = 0, start
+        for a, b in groups[i:]:
+            count += b - a
+            if count > 19 or a > start and not _BETWEEN.fullmatch(text, last, a):
+                break
+            last = b
+            if count >= 7:
+                opened = text[start - 1 : start] == "(" and ")" in text[start:b]
+                found.append((start - opened, b, "number"))
+    return found
 
 
 def candidates(text: str) -> list[Span]:
     """What the generators propose; spans may overlap."""
-    wanted = [k for k in GENERATORS if k == "contact" and (" at " in text or "(at)" in text or "[at]" in text) or k != "contact" and _DIGIT.search(text)]
-    return [(*m.span(), k) for k in wanted for m in GENERATORS[k].finditer(text)]
+    digits = bool(_DIGIT.search(text))
+    wanted = [k for k in GENERATORS if k == "contact" and (" at " in text or "(at)" in text or "[at]" in text) or k != "contact" and digits]
+    return [(*m.span(), k) for k in wanted for m in GENERATORS[k].finditer(text)] + (numbers(text) if digits else [])
 
 
-def example(draw: random.Random) -> tuple[str, int]:
-    """One made-up sentence with a number or address in it, and whether that is personal."""
+def example(draw: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """One made-up sentence with a number or address in it, often beside other numbers, and where personal ones stand."""
     n = lambda k: "".join(draw.choice("0123456789") for _ in range(k))
     word = lambda: "".join(draw.choice("abcdefghiklmnoprstuvw") for _ in range(draw.randint(2, 8)))
     personal = draw.random() < 0.5
@@ -105,7 +127,15 @@ def example(draw: random.Random) -> tuple[str, int]:
             ("order", n(draw.randint(7, 12))), ("since", f"{n(4)}-{n(2)}-{n(2)}"), ("total", f"{n(3)} {n(3)} {n(3)}"), ("isbn", f"978-{n(1)}-{n(4)}-{n(4)}-{n(1)}"), ("from", f"19{n(2)}-20{n(2)}"),
             ("part", f"AB{n(2)} {n(4)} {n(4)}"), (word(), n(draw.randint(7, 19))), ("version", f"{n(1)}.{n(2)}.{n(5)}"), (word(), ".".join(n(draw.randint(1, 3)) for _ in range(4))), ("met", f"{word()} at {word()} . {word()}"), (word(), f"{n(2)}/{n(2)}/{n(4)}"), (word(), f"{n(4)} {n(4)}"),
         ])
-    return f"{word()} {word()} {cue} {value} {word()}", int(personal)
+    values = [(value, personal)]
+    if value[-1].isdigit() and draw.random() < 0.5:
+        beside = draw.choice([(value, personal), (f"20{n(2)}-{n(2)}-{n(2)}", False), (n(draw.randint(1, 6)), False), (f"{n(2)}:{n(2)}:{n(2)}", False)])
+        values.insert(draw.randint(0, 1), beside)
+    text, found, mark = f"{word()} {word()} {cue} ", [], draw.choice([" ", " ", ", ", ","])
+    for value, own in values:
+        found += [(len(text), len(text) + len(value))] if own else []
+        text += value + (mark if len(values) > 1 else " ")
+    return f"{text}{word()}", found
 
 
 @lru_cache(maxsize=1)
@@ -116,9 +146,9 @@ def trained(examples: int = EXAMPLES, precision: float = PRECISION) -> tuple[lis
     has the ``precision``.
     """
     draw, rows = random.Random(7), []
-    while len(rows) < examples:
-        text, label = example(draw)
-        rows += [(features(text, s, e, k), label) for s, e, k in candidates(text)]
+    for _ in range(examples):
+        text, personal = example(draw)
+        rows += [(features(text, s, e, k), int((s, e) in personal)) for s, e, k in candidates(text)]
     x, y = np.array([r for r, _ in rows]), np.array([label for _, label in rows])
     fitted = len(x) * 2 // 3
     forest = fit(x[:fitted], y[:fitted])
@@ -134,11 +164,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     forest, least = trained()
 
     def more(text: str, known: list[Span]) -> list[Span]:
-        scored = sorted((-probability(forest, features(text, *c)), c) for c in candidates(text) if free(*c[:2], known))
+        taken = bytearray(len(text))
+        for start, end, _ in known:
+            taken[start:end] = b"\1" * (end - start)
+        scored = sorted((-probability(forest, features(text, *c)), c) for c in candidates(text) if not any(taken[c[0] : c[1]]))
         chosen: list[Span] = []
-        for p, span in scored:
-            if -p >= least and free(*span[:2], chosen):
-                chosen.append(span)
+        for p, (start, end, kind) in scored:
+            if -p >= least and not any(taken[start:end]):
+                chosen.append((start, end, kind))
+                taken[start:end] = b"\1" * (end - start)
         return chosen
 
     return docs.withColumn("spans", span_column(known_data, more, KINDS)(F.col(text)))

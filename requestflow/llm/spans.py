@@ -45,11 +45,6 @@ def gaps(length: int, taken: list[Span]) -> list[tuple[int, int]]:
     return [*out, (at, length)] if at < length else out
 
 
-def free(start: int, end: int, taken: list[Span]) -> bool:
-    """Whether no span of ``taken`` overlaps the range."""
-    return all(end <= s or e <= start for s, e, _ in taken)
-
-
 def listed(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
