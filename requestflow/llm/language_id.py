@@ -9,13 +9,14 @@ foreign line doesn't decide a text.
 
 from __future__ import annotations
 
+import random
 import re
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -24,9 +25,11 @@ from requestflow.llm.words import BLOCK, Words, mix, raw, slices, words
 BITS = 17
 GRAMS = (1, 2, 3, 4)
 CHAIN = 64
-#: At most so many labelled documents, none above so many bytes, are fitted.
-SAMPLE, SAMPLE_BYTES = 1_500, 8_000
+#: So many labelled documents of each language are fitted at most, and of each so many runs of so many words, from anywhere in the text.
+SAMPLE, RUNS, RUN = 400, 6, 16
 UNKNOWN = "und"
+#: A longer word, as in scripts without spaces, counts as several.
+_WORD = re.compile(r"[^\x20\x09-\x0D]{1,64}")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -115,9 +118,9 @@ def fit(texts: list[str], labels: list[str], rounds: int = 20, seed: int = 3) ->
     (data, _), w = raw(column), words(column)
     rng, runs = np.random.default_rng(seed), []
     for i in rng.permutation(len(texts)):
-        cuts = np.arange(w.bounds[i], w.bounds[i + 1], 16)
-        runs += [np.arange(c, min(c + 16, w.bounds[i + 1])) for c in cuts[:12]]
-    order = np.concatenate([runs[i] for i in rng.permutation(len(runs))])[:150_000]
+        cuts = np.arange(w.bounds[i], w.bounds[i + 1], RUN)
+        runs += [np.arange(c, min(c + RUN, w.bounds[i + 1])) for c in cuts]
+    order = np.concatenate([runs[i] for i in rng.permutation(len(runs))])
     first, which = distinct(w)
     ids, at = word_features(data, w.start[first], w.end[first])
     size, label, n = np.diff(np.append(at, len(ids))), truth[w.text[order]], len(languages)
@@ -156,12 +159,26 @@ def word_languages(model: Model, texts: pa.Array) -> tuple[Words, np.ndarray]:
     return w, out
 
 
-def train(docs: DataFrame, id: str, text: str, lang: str, sample: int = SAMPLE, longest: int = SAMPLE_BYTES) -> Model:
-    """A model from at most ``sample`` of ``docs`` with a label, chosen by a hash of their id; the driver gets no more than these."""
-    usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & F.octet_length(text).between(1, longest))
-    count = usable.count()
-    part = F.pmod(F.xxhash64(id), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 1.2 * sample / max(count, 1))) + 1
-    rows = usable.where(part).select(F.col(text).alias("text"), F.col(lang).alias("lang")).limit(sample).collect()
+def excerpt(text: str) -> str:
+    """At most ``RUNS`` runs of ``RUN`` words, drawn from the whole text; the same ones each time."""
+    found = _WORD.findall(text)
+    starts = range(0, len(found), RUN)
+    return " ".join(" ".join(found[i : i + RUN]) for i in sorted(random.Random(len(found)).sample(starts, min(RUNS, len(starts)))))
+
+
+def train(docs: DataFrame, id: str, text: str, lang: str, sample: int = SAMPLE) -> Model:
+    """A model from the ``docs`` with a label, at most ``sample`` of each language: those with the smallest hashes.
+
+    The driver gets an ``excerpt`` of each of these and no more.
+    """
+    place = F.pmod(F.xxhash64(id, text), F.lit(1 << 40)).alias("place")
+    usable = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(F.col(lang).alias("lang"), F.col(text).alias("text"), place)
+    number = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    # Twice as many as wanted and some more, so that the smallest are among them and no task ranks a whole language.
+    near = usable.join(F.broadcast(number), "lang").where(F.col("place") / (1 << 40) * F.col("n") < 2 * sample + 100)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = near.select("lang", "place", F.udf(excerpt, useArrow=False)("text").alias("text")).withColumn("turn", turn).where(F.col("turn") <= sample).collect()
+    rows.sort(key=lambda r: (r.lang, r.turn))
     return fit([r.text for r in rows], [r.lang for r in rows]) if rows else Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros((0, 0)))
 
 
