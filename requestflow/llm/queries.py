@@ -1,6 +1,7 @@
-"""The operators applied to whole tables of a folder, each returning one row per document.
+"""The operators applied to whole tables of a folder.
 
-Every function takes ``(spark, folder)`` and reads ``folder/documents.parquet``.
+Every function takes ``(spark, folder)`` and reads ``folder/documents.parquet``;
+most return one row per document.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestflow.llm import exact_dedup, language_id, mixing, ngram_join, packing, personal_data, quality_rules, secret_scan, token_counts
+from requestflow.llm import collocations, decontamination, exact_dedup, language_id, lexical_search, mixing, ngram_join, packing, personal_data, quality_rules, secret_scan, token_counts
 from requestflow.llm import repeated_passages as passages
 from requestflow.llm.spans import base_only, count_of, listed
 
@@ -23,6 +24,10 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
 def tokenizer_path() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -88,3 +93,20 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language_id.train(docs.where(~held_out), "doc_id", "text", "lang")
     return language_id.label_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in words to each item of ``folder/benchmark.parquet``."""
+    return lexical_search.search(documents(spark, folder), benchmark(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in ``folder/benchmark.parquet`` too, and a digest of the items."""
+    found = decontamination.find_leaks(documents(spark, folder).select("doc_id", "text"), benchmark(spark, folder))
+    items, hit = decontamination.items_hit(F.col("matches")), decontamination.words_hit(F.col("matches"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(documents(spark, folder))

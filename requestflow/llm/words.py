@@ -1,14 +1,14 @@
 """Words of whole text columns as NumPy arrays.
 
 A word is a maximal run of characters other than the space and the controls
-``\\t`` to ``\\r``.  Those six are single bytes in UTF-8 and occur inside no
-other character, so words are found on the raw bytes of an Arrow column, for
-all its texts at once.
+``\\t`` to ``\\r``, or other breaks where an operator names them.  Breaks are
+ASCII, so single bytes in UTF-8 that occur inside no other character, and
+words are found on the raw bytes of an Arrow column, for all its texts at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 21
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_table(members: Iterable[int]) -> np.ndarray:
+    """Whether each byte is one of ``members``."""
+    out = np.zeros(256, bool)
+    out[list(members)] = True
+    return out
+
+
+_SPACE = byte_table([0x20, *range(0x09, 0x0E)])
+#: All of ASCII but letters and digits, for words without punctuation.
+SYMBOLS = byte_table(i for i in range(128) if not chr(i).isalnum())
 _RNG = np.random.Generator(np.random.PCG64(20240415))
 _BYTES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = _BYTES.copy()
@@ -110,10 +120,10 @@ def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = F
     return mix(out + (end - start).astype(np.uint64))
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` hashes A-Z as a-z."""
+def words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """The words of every text between bytes in ``breaks``; ``lower`` hashes A-Z as a-z."""
     data, at = raw(texts)
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     first, last = inside.copy(), inside.copy()
     if len(data):
         first[1:] &= ~inside[:-1]
