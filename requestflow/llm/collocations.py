@@ -30,6 +30,7 @@ LONGEST = 5
 LEAST = 100
 TOP = 2_000
 UNKNOWN = "und"
+SPREAD = 256
 #: Bits for each frequent fingerprint, and at most as many in all (32 MB).
 BITS, MOST_BITS = 64, 1 << 28
 _ENDS = b".,;:!?\n\v\f\r"
@@ -164,7 +165,10 @@ def cut_scores(phrases: DataFrame) -> DataFrame:
     cuts = phrases.where("size > 1").select("lang", "size", "phrase", F.col("n").alias("a"), F.posexplode(F.expr("transform(sequence(1, size - 1), k -> struct(substring_index(phrase, ' ', k) AS first, substring_index(phrase, ' ', k - size) AS rest))")).alias("cut", "parts")).select("*", "parts.first", "parts.rest").drop("parts")
     part = lambda name, count: phrases.where("size > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(count))
     total = phrases.where("size = 0").select("lang", "n")
-    met = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).join(total, "lang")
+    # A language may hold most phrases, so its total is repeated and they are spread over the copies.
+    spread = F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int")
+    total = total.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    met = cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]).withColumn("spread", spread).join(total, ["lang", "spread"])
     scored = met.withColumn("score", F.expr("(1000 * CAST(a AS decimal(38,0)) * n) div (CAST(l AS decimal(38,0)) * r)"))
     low = F.min(F.struct("score", "cut", "l", "r", "n")).alias("low")
     return scored.groupBy("lang", "size", "phrase", "a").agg(low).select("lang", "size", "phrase", "a", "low.l", "low.r", "low.n", "low.score")

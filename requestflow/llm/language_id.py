@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from requestflow.llm.staging import fresh
 from requestflow.llm.words import BLOCK, Words, mix, raw, slices, words
 
 BITS = 17
@@ -30,6 +31,7 @@ SAMPLE, RUNS, RUN = 400, 6, 16
 UNKNOWN = "und"
 #: A longer word, as in scripts without spaces, counts as several.
 _WORD = re.compile(r"[^\x20\x09-\x0D]{1,64}")
+#: Letters, and a few numbers such as fractions, which ``str.isalpha`` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -159,6 +161,23 @@ def word_languages(model: Model, texts: pa.Array) -> tuple[Words, np.ndarray]:
     return w, out
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
+def letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The number of letters in each range of UTF-8 bytes.
+
+    Outside ASCII, every character counts but those of the blocks for signs
+    and punctuation: U+0080 to U+00BF, U+2000 to U+2BFF and U+3000 to U+303F.
+    """
+    after = np.append(data[1:], 0)[: len(data)]
+    sign = (data == 0xC2) | ((data == 0xE2) & (after < 0xB0)) | ((data == 0xE3) & (after == 0x80))
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122) & (data < 128) | ((data >= 0xC0) & ~sign)
+    sums = np.concatenate([[0], np.cumsum(letter)])
+    return sums[end] - sums[start]
+
+
 def excerpt(text: str) -> str:
     """At most ``RUNS`` runs of ``RUN`` words, drawn from the whole text; the same ones each time."""
     found = _WORD.findall(text)
@@ -188,6 +207,7 @@ RESULT = StructType([StructField("lang_pred", StringType()), StructField("score"
 def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with lang_pred and score: the language of most letters in the whole text, and its share.
 
+    Columns of these names are replaced.
     ``UNKNOWN`` with score 0 stands for null texts and texts without a
     letter, and for all texts if nothing could be learned.
     """
@@ -200,14 +220,17 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
             some = filled[part]
             w, p = word_languages(model, some)
             total = np.zeros((len(some), len(model.languages) or 1))
+            # A text whose only letters stand among signs, such as an ordinal's, is decided by those.
+            votes = letters(raw(some)[0], w.start, w.end) + 1e-9 * (w.end - w.start)
             for k in range(p.shape[1]):
-                total[:, k] = np.bincount(w.text, p[:, k] * (w.end - w.start), len(some))
+                total[:, k] = np.bincount(w.text, p[:, k] * votes, len(some))
             best, whole = total.argmax(1), total.sum(1)
             for t, k, row, all_ in zip(some, best.tolist(), total, whole.tolist()):
-                known = all_ > 0 and _LETTER.search(t.as_py()) is not None
+                known = all_ > 0 and has_letter(t.as_py())
                 names.append(model.languages[k] if known else UNKNOWN)
                 shares.append(min(1.0, float(row[k]) / all_) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64())], ["lang_pred", "score"])
 
-    found = predict(F.col(text))
-    return docs.withColumn("found", found).select(*docs.columns, "found.lang_pred", "found.score")
+    (found,) = fresh(docs, "found")
+    rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    return docs.withColumn(found, predict(F.col(text))).select(*rest, f"{found}.lang_pred", f"{found}.score")

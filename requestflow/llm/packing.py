@@ -30,10 +30,11 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     opened: list[list[int]] = [[] for _ in range(capacity + 1)]
     sequence, offset, used, never = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0, 1 << 60
     for i, size in enumerate(lengths.tolist()):
-        # Half the change of the sum, when a sequence moves from gap g to g - size.
-        change = np.where(count[size:] > 0, count[: capacity + 1 - size] - count[size:], never)
+        # How the sum changes when a sequence moves from gap g to g - size; a full one leaves it.
+        change = np.where(count[size:] > 0, 2 * (count[: capacity + 1 - size] - count[size:] + 1), never)
+        change[0] -= 1
         left = int(change.argmin())
-        if change[left] <= count[capacity - size]:
+        if change[left] <= (2 * count[capacity - size] + 1 if size < capacity else 0):
             gap = left + size
             count[gap] -= 1
             sequence[i] = opened[gap].pop()

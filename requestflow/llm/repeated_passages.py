@@ -70,12 +70,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, ph
     """``docs`` without the words that lie in a repeated window of words.
 
     ``text`` becomes the kept words joined by one space; n_words and
-    n_removed (as ``docs`` has no such columns) follow.  A window repeats if
+    n_removed follow, and replace columns of these names.  A window repeats if
     the same words start at any other place of the table, its own text
     included.  All windows are judged on the input.  A null text has no words
     and becomes empty, texts shorter than a window lose nothing, and repeated
     rows lose all words if they fill a window.
     """
+    docs = docs.drop("n_words", "n_removed")
     key, copies, found, starts = fresh(docs, "key", "copies", "found", "starts")
     kept_columns = docs.columns
     keyed = docs.withColumn(key, F.xxhash64(text))
