@@ -59,7 +59,7 @@ def needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def common_ngrams(texts: DataFrame, n: int, most: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` n-grams with the most documents, sorted, and the place of each in that order, rarest first.
+    """Up to ``most`` n-grams with the most documents, sorted, and the place of each in that order, rarest first.
 
     Blocks of documents report the n-grams that they hold twice or more.
     This only sets the order of n-grams; any order finds the same links.
@@ -81,7 +81,16 @@ def common_ngrams(texts: DataFrame, n: int, most: int = COMMON) -> tuple[np.ndar
         if held:
             yield block()
 
-    top = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(most).toPandas()
+    counted = stage(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "counts")
+    # The driver gets only what passes the cutoff: the lowest level of n, in steps of 1/16 octave, that few enough n-grams reach.
+    level = F.floor(16 * F.log2("n"))
+    reached, cutoff = 0, 1 << 20
+    for r in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        reached += r["count"]
+        if reached > most:
+            break
+        cutoff = r.level
+    top = counted.where(level >= cutoff).toPandas().sort_values(["n", "gram"], ascending=[False, True])
     grams = top["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], (len(grams) - order).astype(np.uint64)
@@ -125,11 +134,14 @@ def shared_places(rows: DataFrame, mixed: DataFrame) -> DataFrame:
     spread = F.when(F.col("gram") < 0, F.pmod("part", F.lit(SPREAD))).otherwise(0).cast("int")
     near = Window.partitionBy("gram", "spread").orderBy("place", "part")
     hub = F.struct("place", "part", "size")
-    found = places.withColumn("spread", spread).withColumn("hub", F.first(hub).over(near)).withColumn("next", F.lead("part").over(near))
+    all_ = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = places.withColumn("spread", spread).withColumn("hub", F.first(hub).over(near)).withColumn("last", F.last("part").over(all_)).withColumn("before", F.lag("part").over(near))
+    # Every block of documents tells the prefixes of its groups; a group told before stands right before itself.
+    found = found.where("before is null or before != part")
     # At most 2**20 rows whatever the input, so safe to broadcast; a group that only shares a slot stays too, which costs space but no links.
     slot = F.pmod("part", F.lit(1 << 20)).alias("slot")
     flagged = found.withColumn("slot", slot).join(F.broadcast(mixed.select(slot, F.lit(True).alias("mixed")).distinct()), "slot", "left")
-    several = stage(flagged.where("gram < 0 or next is not null or hub.part != part or mixed").select("gram", "part", "size", "place", "hub"), "places")
+    several = stage(flagged.where("gram < 0 or hub.part != last or mixed").select("gram", "part", "size", "place", "hub"), "places")
     hubs = stage(several.where("gram < 0").groupBy("gram").agg(F.min("hub").alias("first")), "hubs")
     return several.join(hubs, "gram", "left").withColumn("hub", F.coalesce("first", "hub")).drop("first")
 

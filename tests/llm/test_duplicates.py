@@ -74,7 +74,7 @@ def test_near_duplicates_within_a_group_of_rare_ngrams(spark, monkeypatch):
 def test_repeated_passages(docs, rows, none):
     texts = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = Counter(tuple(w[i : i + 35]) for w in texts.values() for i in range(len(w) - 34))
-    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(docs.drop("n_words")).collect()}
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in repeated_passages.remove_repeats(docs).collect()}
     for i, w in texts.items():
         keep = [True] * len(w)
         for k in range(len(w) - 34):
@@ -82,8 +82,24 @@ def test_repeated_passages(docs, rows, none):
                 keep[k : k + 35] = [False] * 35
         kept = [x for x, y in zip(w, keep) if y]
         assert got[i] == (" ".join(kept), len(w), len(w) - len(kept))
-    assert repeated_passages.remove_repeats(none.drop("n_words")).count() == 0
+    assert repeated_passages.remove_repeats(none).count() == 0
 
 
 def test_intervals_merge():
     assert repeated_passages.intervals(np.array([9, 0, 1, 4, 20]), 5) == [(0, 14), (20, 25)]
+
+
+def test_groups_are_joined_once_however_the_rows_are_spread(spark, monkeypatch):
+    """Copies with small changes at the end share their prefixes; every block of documents tells these again."""
+    texts = [" ".join(f"w{i % 40}n{k}" for k in range(60)) + f" end{i % 7}" for i in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, real = [], ngram_join.shared_places
+
+    def counted(rows, mixed):
+        places = real(rows, mixed)
+        seen.append((places.count(), places.select("part", "gram").distinct().count()))
+        return places
+
+    monkeypatch.setattr(ngram_join, "shared_places", counted)
+    found = [{tuple(r) for r in ngram_join.near_duplicates(docs.repartition(n)).collect()} for n in (2, 24)]
+    assert found[0] == found[1] and all(rows == distinct > 0 for rows, distinct in seen)
