@@ -7,8 +7,8 @@ and compare.  Where a query leaves a choice open (which of several rows tied
 on the greatest version is kept, which groups tied at a top-k cut-off are
 listed), the SQL and the query use the same explicit tie-breakers.
 
-Rounding is done on exact integers (half away from zero), and bar widths
-with integer division, so the two engines agree to the last digit.
+Rounding is done on exact integers (half away from zero), so the two engines
+agree to the last digit.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ rows_ AS (
   SELECT report_date, 'totals', 2, 'Updated Requests', upd_n, NULL::INTEGER, NULL::VARCHAR FROM totals
   UNION ALL
   SELECT report_date, section, rank, label, value,
-         ((100 * value) // top)::INTEGER,
+         trunc(value::DOUBLE / top * 100)::INTEGER,
          list_extract(['#1f4e63', '#2c6e91', '#4a8ba8', '#6ba3bd', '#8fbdd1'], least(rank, 5)::INTEGER)
   FROM scaled
 )

@@ -2,11 +2,13 @@
 
 ``spark.read.format("paged_requests")`` splits the requested time window
 into disjoint slices, one input partition each, and every executor task
-pages through its slice with ``$where``/``$order``/``$limit``/``$offset``
-until a short page.  Each slice is ordered by key, so pages neither skip nor
-repeat rows; a response that is not a JSON array (an error object, a
-truncated body) is retried a bounded number of times and then fails the
-task instead of being read as records.
+pages through its slice until a short page.  A slice is read in key order,
+and each page asks for the keys from the last one seen on, so requests that
+arrive or vanish between two pages shift no other row out of sight.  Records
+without a key follow, by offset.  A failed or cut-off response, or one that
+is not a JSON array (an error object, a truncated body), is asked for again
+a bounded number of times and then fails the task instead of being read as
+records.  Values keep the text that was sent: ``41.10`` stays ``41.10``.
 
 Two filters are supported, matching the two extracts of the pipeline:
 
@@ -24,6 +26,7 @@ number of parallel readers), ``page_size`` (default 5000), ``retries``
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.parse
@@ -31,7 +34,7 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from requestflow.schema import RAW_SCHEMA
+from requestflow.schema import KEY, RAW_SCHEMA
 
 FORMAT = "paged_requests"
 _FMT = "%Y-%m-%dT%H:%M:%S.000"
@@ -57,23 +60,46 @@ def slice_filter(mode: str, a: dt.datetime, b: dt.datetime | None, w0: dt.dateti
     return f"({created}) OR ({modified} AND {outside})"
 
 
-def page_through(fetch, where: str, page_size: int, retries: int = 3):
-    """Yield the records of one filter, page by page, until a short page."""
+def read_page(fetch, where: str, page_size: int, offset: int, retries: int) -> list[dict]:
+    """One page of records, numbers as the text that was sent."""
+    for attempt in range(retries + 1):
+        try:
+            text = fetch(where, page_size, offset)
+            page = json.loads(text, parse_int=str, parse_float=str)
+        except (OSError, http.client.HTTPException) as e:  # HTTP errors, timeouts and cut-off bodies among them
+            text, page = f"{type(e).__name__}: {e}", None
+        except ValueError:
+            page = None
+        if isinstance(page, list) and all(isinstance(r, dict) for r in page):
+            return page
+        if attempt < retries:
+            time.sleep(min(2**attempt, 30))
+    raise PageError(f"page at offset {offset} of [{where}] is not a JSON array of records: {text[:200]!r}")
+
+
+def page_through(fetch, where: str, page_size: int, retries: int = 3, key: str = KEY):
+    """Yield the records of one filter: those with a key in key order, then those without.
+
+    A page starts at the last key seen, and as many records of that key as
+    were read before are passed over.  So a key that several records share is
+    read whole even where a page ends between them.
+    """
+    since, last, read = f"({where}) AND {key} IS NOT NULL", None, 0
+    while True:
+        # More records of one key than a page holds can only be passed over by the API.
+        offset = read if read >= page_size else 0
+        page = read_page(fetch, since, page_size, offset, retries)
+        known = 0 if offset else min(read, sum(r[key] == last for r in page))
+        yield from page[known:]
+        if len(page) < page_size:
+            break
+        newest = page[-1][key]
+        read = sum(r[key] == newest for r in page[known:]) + (read if newest == last else 0)
+        last = newest
+        since = f"({where}) AND {key} >= '{last.replace("'", "''")}'"
     offset = 0
     while True:
-        for attempt in range(retries + 1):
-            try:
-                text = fetch(where, page_size, offset)
-                page = json.loads(text)
-            except OSError as e:  # HTTP errors and timeouts among them
-                text, page = f"{type(e).__name__}: {e}", None
-            except ValueError:
-                page = None
-            if isinstance(page, list) and all(isinstance(r, dict) for r in page):
-                break
-            if attempt == retries:
-                raise PageError(f"page at offset {offset} of [{where}] is not a JSON array of records: {text[:200]!r}")
-            time.sleep(min(2**attempt, 30))
+        page = read_page(fetch, f"({where}) AND {key} IS NULL", page_size, offset, retries)
         yield from page
         if len(page) < page_size:
             return
@@ -117,7 +143,8 @@ class PagedRequestsReader(DataSourceReader):
 
     def fetch(self, where: str, limit: int, offset: int) -> str:
         """The response text of one page."""
-        query = urllib.parse.urlencode({"$where": where, "$order": "sr_number", "$limit": limit, "$offset": offset})
+        order = f"{KEY}, created_date, last_modified_date"
+        query = urllib.parse.urlencode({"$where": where, "$order": order, "$limit": limit, "$offset": offset})
         with urllib.request.urlopen(f"{self.options['url']}?{query}", timeout=float(self.options.get("timeout", 60))) as r:
             return r.read().decode("utf-8")
 

@@ -6,8 +6,10 @@ The recorded response bodies are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -31,14 +33,44 @@ def recs(start, n):
              "location": {"latitude": "41.9", "longitude": "-87.6"}} for i in range(n)]
 
 
+def answer(records, where, limit, offset) -> str:
+    """What the API answers: the records that the key condition at the end of ``where`` lets through, in key order."""
+    condition = re.search(r"AND sr_number (IS NULL|IS NOT NULL|>= '(.*)')$", where)
+    if condition[1] == "IS NULL":
+        found = [r for r in records if r.get("sr_number") is None]
+    else:
+        least = (condition[2] or "").replace("''", "'")
+        found = sorted((r for r in records if r.get("sr_number") is not None and r["sr_number"] >= least), key=lambda r: r["sr_number"])
+    return json.dumps(found[offset : offset + limit])
+
+
 @pytest.mark.parametrize("n", [0, 1, 3, 4])
 def test_page_through_reads_every_record_once(n):
-    data = recs(0, n)
+    data = recs(0, n) + [{"ward": "1"}] * n
+    got = list(page_through(lambda *page: answer(data, *page), "w", 3, retries=0))
+    assert [r.get("sr_number") for r in got] == [f"SR{i:04d}" for i in range(n)] + [None] * n
 
-    def fetch(where, limit, offset):
-        return json.dumps(data[offset: offset + limit])
 
-    assert [r["sr_number"] for r in page_through(fetch, "w", 3, retries=0)] == [f"SR{i:04d}" for i in range(n)]
+def test_records_that_share_a_key_are_read_once_each():
+    data = [{"sr_number": k, "status": str(i)} for i, k in enumerate("abbbbbbbcc'd'")]
+    got = list(page_through(lambda *page: answer(data, *page), "w", 3, retries=0))
+    assert sorted(r["status"] for r in got) == sorted(r["status"] for r in data)
+
+
+def test_requests_that_come_and_go_between_pages_hide_no_others():
+    data = recs(0, 30)
+    asked = {r["sr_number"] for r in data}
+
+    def fetch(*page):
+        text = answer(data, *page)
+        # What was read last vanishes after each answer, and two new requests arrive before and after it.
+        if last := json.loads(text)[-1:]:
+            data.remove(last[0])
+            data.extend([{"sr_number": f"SA{len(data)}"}, {"sr_number": f"{last[0]['sr_number']}+"}])
+        return text
+
+    got = [r["sr_number"] for r in page_through(fetch, "w", 4, retries=0)]
+    assert asked <= set(got) and len(got) == len(set(got))
 
 
 def test_error_object_raises_after_retries():
@@ -66,7 +98,7 @@ def record_responses(spark, name: str, records_of) -> None:
 
     class Reader(PagedRequestsReader):
         def fetch(self, where, limit, offset):
-            return json.dumps(records_of(where)[offset: offset + limit])
+            return answer(records_of(re.match(r"\((.*)\) AND sr_number ", where)[1]), where, limit, offset)
 
     class Source(PagedRequestsSource):
         @classmethod
@@ -110,7 +142,7 @@ def test_from_recorded_responses_to_the_report(spark):
 
 
 def test_failed_requests_are_tried_again():
-    answers = [OSError("429"), TimeoutError("slow"), '[{"sr_number": "a"}]']
+    answers = [OSError("429"), TimeoutError("slow"), http.client.IncompleteRead(b"[{"), '[{"sr_number": "a"}]', "[]"]
 
     def fetch(where, limit, offset):
         answer = answers.pop(0)
@@ -118,7 +150,7 @@ def test_failed_requests_are_tried_again():
             raise answer
         return answer
 
-    assert list(page_through(fetch, "w", 3, retries=2)) == [{"sr_number": "a"}]
+    assert list(page_through(fetch, "w", 3, retries=3)) == [{"sr_number": "a"}]
     with pytest.raises(PageError):
         list(page_through(lambda *a: '[{"sr_number": "a"}, 5]', "w", 3, retries=0))
 
@@ -127,3 +159,17 @@ def test_open_window_is_sliced():
     slices = PagedRequestsReader({"url": "u", "start": "2024-01-01", "slices": "200"}, RAW_SCHEMA).partitions()
     assert len(slices) == 200
     assert [" < " in s.where for s in slices] == [True] * 199 + [False]
+
+
+def test_values_keep_the_text_that_was_sent(spark):
+    body = '[{"sr_number": "a", "latitude": 41.10, "ward": 7, "location": {"latitude": 41.123456789012345678, "longitude": -87.60}}]'
+
+    class Reader(PagedRequestsReader):
+        def fetch(self, where, limit, offset):
+            return "[]" if where.endswith("IS NULL") else body
+
+    options = {"start": "2024-04-15", "end": "2024-04-16", "slices": "1"}
+    reader = Reader(options, RAW_SCHEMA)
+    (row,) = reader.read(reader.partitions()[0])
+    got = dict(zip(RAW_SCHEMA.names, row))
+    assert (got["latitude"], got["ward"], got["location"]) == ("41.10", "7", ("41.123456789012345678", "-87.60"))

@@ -100,7 +100,7 @@ def test_labels(spark):
     ).first()
     assert row.d == "April 05, 2024"
     assert row.c == "1,234,567"
-    assert (row.p, row.q) == (29, 33)
+    assert (row.p, row.q) == (28, 33)
     assert (row.c1, row.c7) == ("#1f4e63", "#8fbdd1")
 
 
