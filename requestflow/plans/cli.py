@@ -3,12 +3,17 @@
     python -m requestflow.plans.cli extract   --landing L --url U (--day 2024-04-15 | --backfill-as-of 2024-04-15T08:00:00)
     python -m requestflow.plans.cli backfill  --tables T --landing L
     python -m requestflow.plans.cli daily-run --tables T --landing L --as-of 2024-04-16T08:00:00 [--url U]
+    python -m requestflow.plans.cli run-files --tables T --landing L
+    python -m requestflow.plans.cli clean     --tables T
+    python -m requestflow.plans.cli aggregate --tables T
     python -m requestflow.plans.cli ingest    --tables T --landing L --checkpoint C [--archive A]
     python -m requestflow.plans.cli report    --tables T --day 2024-04-15
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever ``spark-submit`` sets.  A
-failed step exits non-zero and leaves every published table as it was.
+failed step exits non-zero and leaves every published table as it was; the
+next ``daily-run`` or ``run-files`` goes on from that step, and ``clean`` and
+``aggregate`` run that step of the latest run by itself.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from requestflow.functions.days import previous_day
-from requestflow.plans import pipeline
+from requestflow.plans import pipeline, runs
 from requestflow.plans.extract import extract_backfill, extract_day
 from requestflow.schema import BACKFILL_PREFIX, LANDING_SUFFIX
 from requestflow.sources.landing import pending_files, read_landed
@@ -38,10 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     span = e.add_mutually_exclusive_group(required=True)
     span.add_argument("--day", help="land the requests created or changed on this day")
     span.add_argument("--backfill-as-of", help="land the requests created in the 90 days before this time, and since")
-    for name in ("backfill", "daily-run", "ingest", "report"):
+    for name in ("backfill", "daily-run", "run-files", "clean", "aggregate", "ingest", "report"):
         c = sub.add_parser(name)
         c.add_argument("--tables", required=True, help="root folder of the published tables")
-        if name != "report":
+        if name not in ("clean", "aggregate", "report"):
             c.add_argument("--landing", required=True, help="landing folder of extract files")
         if name == "daily-run":
             c.add_argument("--as-of", required=True, help="run time; the report covers the day before")
@@ -65,10 +70,14 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         version, rows = pipeline.backfill(store, read_landed(spark, files).drop("landed_file"))
         return {"raw_version": version, "raw_rows": rows, "files": files}
     if args.command == "daily-run":
-        out = pipeline.daily_run(store, args.landing, args.as_of, {"url": args.url} if args.url else None)
-        out["checks"] = [r.asDict() for r in out["checks"]]
+        out = runs.daily_run(store, args.landing, args.as_of, {"url": args.url} if args.url else None)
+        out["checks"] = [r.asDict() for r in out.get("checks", [])]
         out["report_day"] = str(previous_day(args.as_of))
         return out
+    if args.command == "run-files":
+        return {"runs": runs.run_each_file(store, args.landing)}
+    if args.command in ("clean", "aggregate"):
+        return runs.repeat(store, args.command)
     if args.command == "ingest":
         version = ingest_landed_files(store, args.landing, args.checkpoint, archive_dir=args.archive)
         return {"raw_version": version}

@@ -1,4 +1,4 @@
-"""The service-request jobs: backfill, daily load, clean, reporting, report, daily run.
+"""The service-request jobs: backfill, daily load, clean, reporting, report.
 
 Each job reads published tables, builds its result declaratively and
 publishes through a ``TableStore``: a new version is written, checked and
@@ -16,15 +16,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requestflow.functions.days import previous_day
+from requestflow.functions.days import as_date
 from requestflow.operators import metrics
 from requestflow.operators.clean import clean_from_current, clean_rows
 from requestflow.operators.dedup import latest_in_file_order, latest_per_key
 from requestflow.operators.filters import geo_points
-from requestflow.operators.quality import batch_checks, enforce, require_unique
+from requestflow.operators.quality import batch_checks, enforce, require_refreshed, require_unique
 from requestflow.operators.report import daily_report
 from requestflow.operators.upsert import DEFAULT_BROADCAST_ROWS, align, fits_broadcast, upsert
-from requestflow.plans.extract import extract_day
 from requestflow.schema import KEY, LANDED_FILE, RAW_SCHEMA
 from requestflow.sources import fs
 from requestflow.sources.landing import archive, pending_files, read_landed
@@ -129,8 +128,10 @@ def daily_load(
     landing_dir: str,
     raw: str = RAW_TABLE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    paths: list[str] | None = None,
+    annotate=None,
 ) -> LoadResult:
-    """Load the pending daily files: check, keep each key's latest row, upsert, archive.
+    """Load the pending daily files, or just ``paths``: check, keep each key's latest row, upsert, archive.
 
     The files are listed once; exactly those are read (declared schema,
     fail-fast parsing), upserted, and -- after the new raw version is
@@ -138,12 +139,13 @@ def daily_load(
     ``non_empty`` check and stops the job with the table unchanged.
     """
     spark = store.spark
-    paths = pending_files(spark, landing_dir)
+    paths = pending_files(spark, landing_dir) if paths is None else paths
     batch = read_landed(spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks = enforce(batch_checks(batch), "daily batch")
         store.create_if_absent(raw, RAW_SCHEMA)
-        version = apply_batch(store, batch.drop(LANDED_FILE), raw, broadcast_rows=broadcast_rows)
+        mark = None if annotate is None else lambda staging: annotate(staging, paths)
+        version = apply_batch(store, batch.drop(LANDED_FILE), raw, broadcast_rows=broadcast_rows, annotate=mark)
     finally:
         batch.unpersist()
     moved = archive(spark, paths, landing_dir)
@@ -229,9 +231,10 @@ def refresh_clean(
         return version, count, False
     touched = F.broadcast(keys)
     fresh = clean_rows(store.read(raw, raw_version).join(touched, KEY, "left_semi"))
-    kept = store.read(clean, clean_version).join(touched, KEY, "left_anti")
-    candidate = kept.unionByName(fresh).sortWithinPartitions("created_date")
-    version = store.publish(clean, candidate, check=require_unique, annotate=_mark_source(store, raw_version))
+    previous = store.read(clean, clean_version)
+    candidate = previous.join(touched, KEY, "left_anti").unionByName(fresh).sortWithinPartitions("created_date")
+    check = lambda written: require_refreshed(written, previous, keys)
+    version = store.publish(clean, candidate, check=check, annotate=_mark_source(store, raw_version))
     count = store.read(clean, version).count()
     log.info("clean table %s version %s: %s rows, refreshed for changed keys", clean, version, count)
     return version, count, True
@@ -259,29 +262,8 @@ def refresh_reporting(store: TableStore, clean: str = CLEAN_TABLE) -> dict[str,
 
 
 def publish_report(store: TableStore, day, clean: str = CLEAN_TABLE, name: str = REPORT_TABLE) -> int:
-    """Build the day's report from the current clean table and publish it."""
-    return store.publish(name, daily_report(store.read(clean), day))
-
-
-def daily_run(store: TableStore, landing_dir: str, as_of, extract: dict | None = None) -> dict:
-    """The scheduled job: extract, load, clean, reporting tables, report on the day before ``as_of``.
-
-    ``extract`` holds the options of ``extract_day`` (at least the API's
-    ``url``); without it, the job loads what others have landed.  Each step
-    starts only when the one before it succeeded.
-    """
-    if extract:
-        extract_day(store.spark, landing_dir, previous_day(as_of), **extract)
-    load = daily_load(store, landing_dir)
-    clean_version, clean_count, incremental = refresh_clean(store)
-    reporting = refresh_reporting(store)
-    report_version = publish_report(store, previous_day(as_of))
-    return {
-        "raw_version": load.version,
-        "clean_version": clean_version,
-        "clean_rows": clean_count,
-        "clean_incremental": incremental,
-        "reporting": reporting,
-        "report_version": report_version,
-        "checks": load.checks,
-    }
+    """Build the day's report from the current clean table and publish it beside those of other days."""
+    rows = daily_report(store.read(clean), day)
+    if store.exists(name):
+        rows = store.read(name).where(F.col("report_date") != F.lit(as_date(day))).unionByName(rows)
+    return store.publish(name, rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from requestflow.operators.quality import QualityGateError, require_unique
 from requestflow.operators.upsert import upsert_latest
-from requestflow.plans import pipeline
+from requestflow.plans import pipeline, runs
 from requestflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from requestflow.sources.landing import land_json_lines, pending_files, read_landed, records_as_json
 from requestflow.sources.tables import TableStore
@@ -115,7 +115,7 @@ def test_daily_run_publishes_every_table(spark):
     base = fresh()
     landing = landing_with_files(base)
     store = seeded_store(spark, base, landing)
-    summary = pipeline.daily_run(store, landing, "2024-01-13T08:30:00")
+    summary = runs.daily_run(store, landing, "2024-01-13T08:30:00")
     assert summary["clean_rows"] == 3
     assert set(summary["reporting"]) == set(pipeline.REPORTING)
     report = {(r.section, r.rank): r.value for r in store.read("daily_report").collect()}
@@ -301,12 +301,12 @@ def test_second_daily_run_refreshes_the_clean_table_incrementally(spark):
     base = fresh()
     landing = landing_with_files(base)
     store = seeded_store(spark, base, landing)
-    first = pipeline.daily_run(store, landing, "2024-01-13T08:30:00")
+    first = runs.daily_run(store, landing, "2024-01-13T08:30:00")
     assert first["clean_incremental"] is False
     write_file(landing, "requests_daily_2024-01-14.json",
                [record("B", "Light", "Open", "01-11T09:00", "01-14T09:00", street="d3-B"),
                 record("H", "Light", "Open", "01-14T09:00", "01-14T09:00", street="d3-H")], time.time())
-    second = pipeline.daily_run(store, landing, "2024-01-15T08:30:00")
+    second = runs.daily_run(store, landing, "2024-01-15T08:30:00")
     assert second["clean_incremental"] is True
     assert spark_rows(store.read("clean_requests")) == spark_rows(clean_rows(store.read("raw_requests")))
 

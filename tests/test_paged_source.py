@@ -21,7 +21,7 @@ from requestflow.sources.paged_source import (
     page_through,
     slice_filter,
 )
-from requestflow.plans import pipeline
+from requestflow.plans import pipeline, runs
 from requestflow.plans.extract import extract_backfill, extract_day
 from requestflow.schema import RAW_SCHEMA
 from requestflow.sources.landing import pending_files
@@ -135,7 +135,7 @@ def test_from_recorded_responses_to_the_report(spark):
     assert pending_files(spark, landing) == []
     assert extract_backfill(spark, landing, "2024-04-14T08:00:00", source="recorded_day", slices=1) == [
         "requests_backfill_2024-04-14.json"]
-    pipeline.daily_run(store, landing, "2024-04-16T08:00:00", {"source": "recorded_day", "slices": 1, "page_size": 2})
+    runs.daily_run(store, landing, "2024-04-16T08:00:00", {"source": "recorded_day", "slices": 1, "page_size": 2})
     report = {(r.section, r.rank): r.value for r in store.read("daily_report").collect()}
     assert report[("totals", 1)] == 5
     assert os.listdir(os.path.join(landing, "processed")) == ["requests_daily_2024-04-15.json"]
