@@ -8,7 +8,7 @@ repeated across the table is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestflow.functions.parsing import fill_unknown, parse_double, parse_timestamp
@@ -37,3 +37,20 @@ def fill_map(feed: DataFrame, columns=AREA_COLUMNS) -> DataFrame:
     )
     stacked = feed.select(F.inline(pairs)).distinct()
     return stacked.select("column_name", "raw_value", fill_unknown("raw_value").alias("filled"))
+
+
+CATEGORY_COLUMNS = ("sr_type", "status", "owner_department", "origin", "city")
+
+
+def category_spellings(clean: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
+    """Every spelling of a category next to its standard one: column_name, spelling, standard, request_count.
+
+    Spellings are of one category if they differ only in case and in white
+    space around them.  The commonest is the standard; of equally common
+    ones, the smallest.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns])
+    counted = clean.select(F.inline(pairs)).where(F.col("spelling").isNotNull()).groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("request_count"))
+    category = F.lower(F.regexp_replace("spelling", r"(?U)^\s+|\s+$", ""))
+    commonest = Window.partitionBy("column_name", category).orderBy(F.desc("request_count"), "spelling")
+    return counted.select("column_name", "spelling", F.first("spelling").over(commonest).alias("standard"), "request_count")

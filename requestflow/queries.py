@@ -32,18 +32,22 @@ from requestflow.operators.filters import (
     lookback_filter as lookback_of,
     updated_on_day,
 )
+from requestflow.operators.history import reporting_history as reporting_history_of, request_history as request_history_of
 from requestflow.operators.incidents import PARENT, duplicate_incidents as incidents_of
 from requestflow.operators.quality import (
     approx_batch_profile as approx_profile_of,
     batch_checks as checks_of,
     batch_profile as profile_of,
+    extract_gaps as gaps_of,
+    file_sketches,
     file_profiles as file_profiles_of,
+    profile_from_sketches,
     stale_overwrites as stale_overwrites_of,
     uniqueness_profile as uniqueness_of,
 )
 from requestflow.operators.replay import replay_reports
 from requestflow.operators.upsert import upsert as upsert_rows, upsert_latest as upsert_latest_rows
-from requestflow.operators.value_maps import coordinate_map, fill_map, timestamp_map
+from requestflow.operators.value_maps import category_spellings as spellings_of, coordinate_map, fill_map, timestamp_map
 from requestflow.plans import pipeline, recorded
 from requestflow.schema import BACKFILL_PREFIX, LANDED_FILE, LANDING_SUFFIX, RAW_COLUMNS
 from requestflow.session import run_dir, stored
@@ -59,6 +63,7 @@ UPSERT_FILE = "requests_daily_2024-04-15.json"
 HISTORY_FIRST_DAY = "2024-03-31"
 HISTORY_LAST_DAY = "2024-04-29"
 BACKLOG_AS_OF = "2024-04-30T08:00:00"
+BACKFILL_FILE, BACKFILL_SPAN = "requests_backfill_2024-03-31.json", ("2024-01-01T08:00:00", "2024-03-31T08:00:00")
 
 log = logging.getLogger(__name__)
 
@@ -223,6 +228,24 @@ def open_backlog(spark: SparkSession, data_dir: str, as_of=BACKLOG_AS_OF) -> Dat
     return metrics.open_backlog(clean_table(spark, data_dir), as_of)
 
 
+def time_to_close_curve(spark: SparkSession, data_dir: str, day=HISTORY_LAST_DAY) -> DataFrame:
+    return metrics.time_to_close_curve(clean_table(spark, data_dir), day)
+
+
+def reporting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grouped reporting tables after every load, corrections included."""
+    return reporting_history_of(corrected_feed(spark, data_dir))
+
+
+def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every request, corrections included."""
+    return request_history_of(corrected_feed(spark, data_dir))
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spellings_of(clean_table(spark, data_dir))
+
+
 def duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per incident, after the corrections."""
     current = current_rows(corrected_feed(spark, data_dir))
@@ -281,6 +304,22 @@ def batch_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks_of(daily_batch(spark, data_dir))
 
 
+def weekly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approximate batch profile of each week of daily files, from one stored sketch per file."""
+    sketches = stored(file_sketches(daily_batch(spark, data_dir)), "sketches")
+    day = F.to_date(F.regexp_extract(LANDED_FILE, r"(\d{4}-\d{2}-\d{2})", 1))
+    return profile_from_sketches(sketches.withColumn("week", F.to_date(F.date_trunc("week", day))), "week")
+
+
+def extract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests missing from the backfill or from the file of the day they were created."""
+    return gaps_of(feed(spark, data_dir), BACKFILL_FILE, *BACKFILL_SPAN, HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.field_drift(pages(spark, data_dir))
+
+
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_overwrites_of(feed(spark, data_dir))
 

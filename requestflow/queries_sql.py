@@ -529,7 +529,90 @@ SELECT incident AS incident_number, count(*)::BIGINT AS request_count, count(*)
   min(created) AS first_created, max(created) AS last_created
 FROM ends JOIN clean USING (sr_number) GROUP BY incident"""
 
+TIME_TO_CLOSE_CURVE_SQL = f"""
+WITH {_CLEAN_CTE},
+waited AS (
+  SELECT sr_type, coalesce(closed_date::DATE <= DATE '2024-04-29', false) AS done,
+    CASE WHEN closed_date::DATE <= DATE '2024-04-29' THEN greatest(closed_date::DATE - created_date::DATE, 0)
+      ELSE DATE '2024-04-29' - created_date::DATE END AS days
+  FROM clean WHERE created_date::DATE <= DATE '2024-04-29'),
+closed AS (SELECT sr_type, days, count(*) AS closed FROM waited WHERE done GROUP BY ALL),
+risk AS (
+  SELECT c.*, (SELECT count(*) FROM waited w WHERE w.sr_type IS NOT DISTINCT FROM c.sr_type AND w.days >= c.days) AS at_risk FROM closed c)
+SELECT sr_type, days::INTEGER AS days, at_risk::BIGINT AS at_risk, closed::BIGINT AS closed,
+  product(1 - closed / at_risk) OVER (PARTITION BY sr_type ORDER BY days) AS share_open FROM risk"""
+
+CATEGORY_SPELLINGS_SQL = f"""
+WITH {_CLEAN_CTE},
+counted AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS spelling, count(*)::BIGINT AS request_count FROM clean WHERE {c} IS NOT NULL GROUP BY {c}" for c in ('sr_type', 'status', 'owner_department', 'origin', 'city'))}),
+keyed AS (SELECT *, lower(regexp_replace(spelling, '^\\s+|\\s+$', '', 'g')) AS category FROM counted)
+SELECT k.column_name, k.spelling, (
+    SELECT s.spelling FROM keyed s WHERE s.column_name = k.column_name AND s.category = k.category
+    ORDER BY s.request_count DESC, s.spelling LIMIT 1) AS standard, k.request_count
+FROM keyed k"""
+
+EXTRACT_GAPS_SQL = f"""
+WITH requests AS (
+  SELECT sr_number, min({_ts('created_date')}) AS created_date, min(landed_at) AS first_landed_at
+  FROM request_feed WHERE sr_number IS NOT NULL GROUP BY sr_number),
+files AS (
+  SELECT 'requests_backfill_2024-03-31.json' AS name, TIMESTAMP '2024-01-01 08:00:00' AS a, TIMESTAMP '2024-03-31 08:00:00' AS b
+  UNION ALL
+  SELECT 'requests_daily_' || strftime(d, '%Y-%m-%d') || '.json', d, d + INTERVAL 1 DAY
+  FROM range(TIMESTAMP '2024-03-31', TIMESTAMP '2024-04-30', INTERVAL 1 DAY) t(d))
+SELECT sr_number, name AS missing_from, created_date, first_landed_at
+FROM requests JOIN files ON created_date >= a AND created_date < b
+WHERE NOT EXISTS (SELECT 1 FROM request_feed f WHERE f.sr_number = requests.sr_number AND f.landed_file = name)"""
+
+_STATE = [c for c in CLEAN_COLUMNS if c not in ("sr_number", "last_modified_date")]
+REQUEST_HISTORY_SQL = f"""
+WITH landed AS (
+  SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_corrections),
+states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY sr_number, {_ts('last_modified_date')} ORDER BY landed_at DESC) AS rn
+    FROM landed WHERE sr_number IS NOT NULL) WHERE rn = 1),
+typed AS ({_typed_select('states')}),
+flagged AS (
+  SELECT *, row({', '.join(_STATE)}) IS DISTINCT FROM lag(row({', '.join(_STATE)})) OVER w OR row_number() OVER w = 1 AS starts
+  FROM typed WINDOW w AS (PARTITION BY sr_number ORDER BY last_modified_date NULLS FIRST))
+SELECT sr_number, row_number() OVER w AS version, last_modified_date AS valid_from, lead(last_modified_date) OVER w AS valid_to,
+  lead(1) OVER w IS NULL AS is_current, {', '.join(_STATE)}
+FROM flagged WHERE starts WINDOW w AS (PARTITION BY sr_number ORDER BY last_modified_date NULLS FIRST)"""
+
+# The clean table is put together anew for every load, then grouped.
+REPORTING_HISTORY_SQL = f"""
+WITH landed AS (
+  SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_corrections),
+loads AS (
+  SELECT landed_file, row_number() OVER (ORDER BY starts_with(landed_file, 'requests_daily_'), min(landed_at), landed_file) AS load
+  FROM landed GROUP BY landed_file),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT l.*, o.load AS row_load, row_number() OVER (PARTITION BY sr_number, l.landed_file ORDER BY last_modified_date DESC NULLS LAST) AS rn
+    FROM landed l JOIN loads o USING (landed_file) WHERE sr_number IS NOT NULL) WHERE rn = 1),
+tables AS (
+  SELECT * FROM (
+    SELECT r.*, o.load, row_number() OVER (PARTITION BY o.load, sr_number ORDER BY row_load DESC) AS rn
+    FROM latest r JOIN loads o ON r.row_load <= o.load) WHERE rn = 1),
+clean AS (
+  SELECT * FROM ({_typed_select('tables').replace('duplicate, legacy_record', 'duplicate, legacy_record, load')}) WHERE created_date IS NOT NULL),
+closed AS (SELECT load, sr_type, count(*) AS n, sum(closed_date::DATE - created_date::DATE) AS s FROM clean WHERE closed_date IS NOT NULL GROUP BY ALL),
+statuses AS (SELECT load, status, count(*) AS n, sum(count(*)) OVER (PARTITION BY load) AS total FROM clean GROUP BY load, status),
+found AS (
+  SELECT load, 'requests_by_ward' AS report_table, ward AS group_value, count(*)::BIGINT AS request_count, NULL::DOUBLE AS measure FROM clean GROUP BY ALL
+  UNION ALL SELECT load, 'requests_by_type', sr_type, count(*), NULL FROM clean GROUP BY ALL
+  UNION ALL SELECT load, 'response_time_by_type', sr_type, n, sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100.0 FROM closed
+  UNION ALL SELECT load, 'resolution_rate', status, n, ((20000 * n + total) // (2 * total)) / 100.0 FROM statuses
+  UNION ALL SELECT load, 'daily_volume', strftime(created_date, '%Y-%m-%d'), count(*), count(*) FILTER (WHERE closed_date IS NULL) FROM clean GROUP BY ALL)
+SELECT landed_file, report_table, group_value, request_count, measure FROM found JOIN loads USING (load)"""
+
 ORACLE_SQL = {
+    "time_to_close_curve": TIME_TO_CLOSE_CURVE_SQL,
+    "category_spellings": CATEGORY_SPELLINGS_SQL,
+    "extract_gaps": EXTRACT_GAPS_SQL,
+    "request_history": REQUEST_HISTORY_SQL,
+    "reporting_history": REPORTING_HISTORY_SQL,
     "clean_changes": CLEAN_CHANGES_SQL,
     "duplicate_incidents": DUPLICATE_INCIDENTS_SQL,
     "latest_per_key": LATEST_PER_KEY_SQL,

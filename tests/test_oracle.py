@@ -51,6 +51,11 @@ QUERY_OF = {
     "replay_daily_runs": q.replay_daily_runs,
     "clean_changes": q.clean_changes,
     "duplicate_incidents": q.duplicate_incidents,
+    "time_to_close_curve": q.time_to_close_curve,
+    "category_spellings": q.category_spellings,
+    "extract_gaps": q.extract_gaps,
+    "request_history": q.request_history,
+    "reporting_history": q.reporting_history,
 }
 
 
