@@ -48,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--tables", required=True, help="root folder of the published tables")
         if name not in ("clean", "aggregate", "report"):
             c.add_argument("--landing", required=True, help="landing folder of extract files")
+        if name == "backfill":
+            c.add_argument("--buckets", type=int, default=None, help="bucket a new raw table by key, for batches too large to broadcast; at least as many as shuffle partitions")
         if name == "daily-run":
             c.add_argument("--as-of", required=True, help="run time; the report covers the day before")
             c.add_argument("--url", default=None, help="address of the request API, to extract that day first")
@@ -67,7 +69,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     store = TableStore(spark, args.tables)
     if args.command == "backfill":
         files = pending_files(spark, args.landing, BACKFILL_PREFIX + "*" + LANDING_SUFFIX)
-        version, rows = pipeline.backfill(store, read_landed(spark, files).drop("landed_file"))
+        version, rows = pipeline.backfill(store, read_landed(spark, files).drop("landed_file"), buckets=args.buckets)
         return {"raw_version": version, "raw_rows": rows, "files": files}
     if args.command == "daily-run":
         out = runs.daily_run(store, args.landing, args.as_of, {"url": args.url} if args.url else None)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from requestflow.functions.days import as_date
 from requestflow.operators import metrics
 from requestflow.operators.clean import clean_from_current, clean_rows
-from requestflow.operators.dedup import latest_in_file_order, latest_per_key
+from requestflow.operators.dedup import latest_in_file_order, latest_per_key, row_fingerprint
 from requestflow.operators.filters import geo_points
 from requestflow.operators.quality import batch_checks, enforce, require_refreshed, require_unique
 from requestflow.operators.report import daily_report
@@ -58,16 +58,23 @@ class LoadResult:
     archived: list = field(default_factory=list)
 
 
-def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE) -> tuple[int, int]:
+def backfill(store: TableStore, records: DataFrame, raw: str = RAW_TABLE, buckets: int | None = None) -> tuple[int, int]:
     """Seed the raw table: create it if absent, then upsert every record as is.
 
+    A new table can be bucketed by key, so that batches too large to
+    broadcast are merged without a shuffle of the table.
     Nothing is deduplicated, validated or cast.  Returns the published
     version and the raw table's row count after the load.
     """
     if not store.exists(raw):
         # A new table holding every record is what creating it empty and
         # upserting into it gives; it is written once.
-        version = store.publish(raw, align(records, RAW_SCHEMA))
+        rows = align(records, RAW_SCHEMA)
+        if buckets:
+            # Few files a bucket; rows without a key, which no join asks for, are spread over all tasks.
+            spread = F.when(F.col(KEY).isNull(), row_fingerprint(rows))
+            rows = rows.repartition(buckets, F.col(KEY), spread)
+        version = store.publish(raw, rows, buckets=(KEY, buckets) if buckets else None)
     else:
         target = store.read(raw)
         records = align(records, target.schema)
