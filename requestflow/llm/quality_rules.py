@@ -2,9 +2,11 @@
 
 A document is rejected when a measure of its text (symbols, repeated lines,
 repeated words, capitals) passes a cutoff.  Cutoffs are set for each stratum
-from documents labelled good or bad; small strata share theirs.  An exact binomial test shows, for a
-whole set of cutoffs at once, that the share of good documents that they
-reject stays below a stated risk.
+from documents labelled good or bad; small strata share theirs.  An exact
+binomial test shows, for a whole set of cutoffs at once, that the share of
+good documents that they reject stays below a stated risk: in each stratum
+with enough labels, and over all small strata together.  A small stratum that
+loses more than its share of good labels to the common cutoffs goes without.
 """
 
 from __future__ import annotations
@@ -134,8 +136,9 @@ def cutoffs(measured: DataFrame, labels: DataFrame, id: str, counted: str, strat
     ``labels`` has ``id`` and quality (1 good, 0 bad).  All cutoffs of a
     stratum are tested as one rule against the whole ``risk``; ``error`` is
     split over the rules (Bonferroni).  Strata with too few good documents
-    for a rule of their own share one.  The driver gets one row per stratum,
-    measure and step.
+    for a rule of their own share one, but for those whose own good documents
+    it rejects too often.  The driver gets one row per stratum, measure and
+    step.
     """
     kinds = measures(counted)
     known = labels.where("quality is not null").groupBy(id).agg(F.max("quality").alias("quality"))
@@ -156,16 +159,19 @@ def cutoffs(measured: DataFrame, labels: DataFrame, id: str, counted: str, strat
     kind = steps.schema["stratum"].dataType.simpleString()
     table = steps.sparkSession.createDataFrame([(s, g, scales[g].tolist()) for s, g in group.items()], f"name {kind}, group int, scale array<array<int>>")
     severity = F.array_max(F.zip_with("scale", "steps", lambda scale, step: F.get(scale, step)))
-    rows = steps.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("name"))).groupBy("group", severity.alias("severity")).agg(number("good"), number("bad")).collect()
-    found = {}
+    rows = steps.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("name"))).groupBy("name", "group", severity.alias("severity")).agg(number("good"), number("bad")).collect()
+    found, spared = {}, {}
     for g, scale in scales.items():
         split = np.zeros((2, int(scale.max()) + 1), np.int64)
         for r in rows:
             if r.group == g:
-                split[:, r.severity] = r.good, r.bad
+                split[:, r.severity] += r.good, r.bad
         most = certified_cutoff(*split, risk, error / len(scales))
         found[g] = [int(np.flatnonzero(s <= most)[-1]) for s in scale]
-    return {s: found[g] for s, g in group.items() if g}, found.get(0, nothing)
+        for s in (s for s in group if group[s] == g == 0):
+            if sum(r.good for r in rows if r.name == s and r.severity > most) > risk * good[s]:
+                spared[s] = nothing
+    return {s: found[g] for s, g in group.items() if g} | spared, found.get(0, nothing)
 
 
 def base_failed(c: str) -> Column:
@@ -174,15 +180,20 @@ def base_failed(c: str) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """``docs`` with counts (a struct), base_failed and kept.
+    """``docs`` with counts (a struct), base_failed and kept, which replace columns of these names.
 
+    A null text has no words and fails.
     Texts under 20 words, or with over 30 % of their words in repeated
     passages, fail at once.  The others are kept unless a measure passes the
     certified cutoff of their stratum, or the one shared by all strata with
     too few labels; if these have too few together, they have no cutoffs.
     """
+    # At most 2**20 rows whatever the input, so safe to broadcast: most texts without a label aren't counted for the cutoffs.
+    (slot,) = fresh(docs, "slot")
+    place = F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1 << 20)).alias(slot)
+    known = docs.select("*", place).join(F.broadcast(labels.where("quality is not null").select(place).distinct()), slot, "left_semi")
+    own, shared = cutoffs(known.withColumn("counts", counts(F.col(text))), labels, id, "counts", stratum, risk, error)
     measured = docs.withColumn("counts", counts(F.col(text)))
-    own, shared = cutoffs(measured, labels, id, "counts", stratum, risk, error)
     over = F.lit(False)
     for i, measure in enumerate(measures("counts").values()):
         cutoff = F.lit(shared[i])
