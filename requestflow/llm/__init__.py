@@ -2,6 +2,6 @@
 
 Each module holds one operator over a table of documents: near and exact
 duplicates, source mixing, packing, token counts, quality rules, language
-labels, personal data, secrets and repeated passages.  ``queries`` applies
-them to a folder of tables.
+labels, personal data, secrets, repeated passages, ranked search, benchmark
+passages and phrases.  ``queries`` applies them to a folder of tables.
 """
