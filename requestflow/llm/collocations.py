@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestflow.llm.staging import stage
-from requestflow.llm.words import Words, batches, byte_table, mix, raw, windows, words
+from requestflow.llm.words import BLOCK, Words, batches, byte_table, mix, raw, windows, words
 
 LONGEST = 5
 LEAST = 100
@@ -85,7 +85,7 @@ def frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, part: int = 1
     """
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(rows, "text"):
+        for batch in batches(rows, "text", BLOCK):
             block, found = Block(batch), []
             if known:
                 grams, inside = block.phrases(part)
@@ -108,7 +108,7 @@ def phrase_counts(texts: DataFrame, longest: int, known: Bitmap) -> DataFrame:
     """
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches(rows, "text"):
+        for batch in batches(rows, "text", BLOCK):
             block = Block(batch)
             w, langs = block.words, batch.column("lang")
             # Lower-cased words with one space after each: a phrase is one range of bytes.
