@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestflow.operators import metrics, report
+from requestflow.operators.areas import recovered_areas as recovered_areas_of
 from requestflow.operators.changes import clean_changes as changes_of
 from requestflow.operators.clean import clean_from_current, clean_projection, require_fields
 from requestflow.operators.dedup import current_rows, latest_per_key
@@ -246,6 +247,10 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings_of(clean_table(spark, data_dir))
 
 
+def recovered_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovered_areas_of(clean_table(spark, data_dir))
+
+
 def duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per incident, after the corrections."""
     current = current_rows(corrected_feed(spark, data_dir))

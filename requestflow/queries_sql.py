@@ -607,6 +607,22 @@ found AS (
   UNION ALL SELECT load, 'daily_volume', strftime(created_date, '%Y-%m-%d'), count(*), count(*) FILTER (WHERE closed_date IS NULL) FROM clean GROUP BY ALL)
 SELECT landed_file, report_table, group_value, request_count, measure FROM found JOIN loads USING (load)"""
 
+# Every request lacking an area next to every one that has it; the nearest stays.
+RECOVERED_AREAS_SQL = f"""
+WITH {_CLEAN_CTE},
+areas AS (
+  UNPIVOT (SELECT sr_number, radians(latitude) AS up, radians(longitude) AS east, ward, community_area, police_district, zip_code
+           FROM clean WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  ON ward, community_area, police_district, zip_code INTO NAME area VALUE value
+),
+pairs AS (
+  SELECT m.sr_number, m.area, s.value, s.sr_number AS source_sr_number,
+    2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin((m.up - s.up) / 2), 2) + cos(m.up) * cos(s.up) * pow(sin((m.east - s.east) / 2), 2)))) AS distance_m
+  FROM areas m JOIN areas s ON m.area = s.area AND m.value IN ('Unknown', '') AND s.value NOT IN ('Unknown', '')
+)
+SELECT sr_number, area, unnest(arg_min(struct_pack(value, source_sr_number, distance_m), struct_pack(distance_m, source_sr_number)))
+FROM pairs GROUP BY sr_number, area"""
+
 ORACLE_SQL = {
     "time_to_close_curve": TIME_TO_CLOSE_CURVE_SQL,
     "category_spellings": CATEGORY_SPELLINGS_SQL,
@@ -614,6 +630,7 @@ ORACLE_SQL = {
     "request_history": REQUEST_HISTORY_SQL,
     "reporting_history": REPORTING_HISTORY_SQL,
     "clean_changes": CLEAN_CHANGES_SQL,
+    "recovered_areas": RECOVERED_AREAS_SQL,
     "duplicate_incidents": DUPLICATE_INCIDENTS_SQL,
     "latest_per_key": LATEST_PER_KEY_SQL,
     "clean_projection": CLEAN_PROJECTION_SQL,

@@ -56,6 +56,7 @@ QUERY_OF = {
     "extract_gaps": q.extract_gaps,
     "request_history": q.request_history,
     "reporting_history": q.reporting_history,
+    "recovered_areas": q.recovered_areas,
 }
 
 
