@@ -20,7 +20,7 @@ from requestflow.llm.boosting import fit, probability
 from requestflow.llm.spans import Span, span_column
 
 KINDS = ("email", "ip", "card", "phone", "contact", "number", "account")
-EXAMPLES = 4_000
+EXAMPLES = 8_000
 PRECISION = 0.995
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,6 +30,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+#: Written-out addresses have at most 64 characters before the "at" and 63 in a host's name, as real ones do, and a lower-case ending.
 GENERATORS = {
     "contact": re.compile(r"(?<![\w.])\w[\w.+-]{0,63} ?(?:\(at\)|\[at\]| at ) ?\w[\w-]{0,62} ?(?:\(dot\)|\[dot\]| dot |\.) ?[a-z]{2,12}\b"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -38,10 +39,24 @@ GENERATORS = {
 _GROUP = re.compile(r"(?<!\w)[0-9]++(?![\w%])")
 _BETWEEN = re.compile(r"[ ()./-]{1,2}")
 _LEFT, _RIGHT = re.compile(r"[0-9]([ ().,/-]{1,2})$"), re.compile(r"([ ().,/-]{1,2})[0-9]")
-#: Words that stand before personal numbers and addresses, and before other numbers.
-PERSONAL = re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|social|security|card|iban|account|contact|mail|email|reach|write)\b", re.I)
-OTHER = re.compile(r"\b(?:version|order|invoice|isbn|date|since|from|year|total|price|no|number|page|part|ticket|build|id)\b|[$€£#]\s*$", re.I)
-
+#: Words before personal numbers and addresses, and before other numbers, in English, German, French and Spanish.
+PERSONAL_CUES = (
+    "phone", "tel", "telephone", "call", "mobile", "cell", "fax", "ssn", "social", "security", "card", "iban", "account", "contact", "mail", "email", "reach", "write",
+    "telefon", "telefonnummer", "handy", "handynummer", "mobil", "ruf", "rufen", "anrufen", "erreichbar", "erreichen", "konto",
+    "téléphone", "portable", "appelez", "appeler", "appelle", "joindre", "joignable", "compte",
+    "teléfono", "móvil", "llama", "llame", "llamar", "llámame", "llámenos", "contacto", "cuenta",
+)
+OTHER_CUES = (
+    "version", "order", "invoice", "isbn", "date", "since", "from", "year", "total", "price", "no", "number", "page", "part", "ticket", "build", "id", "serial", "model",
+    "bestellung", "rechnung", "seriennummer", "artikel", "summe", "preis", "seit", "seite",
+    "commande", "facture", "série", "article", "prix", "depuis",
+    "pedido", "factura", "serie", "artículo", "precio", "desde", "página",
+)
+PERSONAL = re.compile(rf"\b(?:{'|'.join(PERSONAL_CUES)})\b", re.I)
+OTHER = re.compile(rf"\b(?:{'|'.join(OTHER_CUES)})\b|[$€£#]\s*$", re.I)
+#: How phone numbers are written: those that are known by their form, and those that other numbers share; # is any digit.
+CLEAR_PHONES = ("(###) ###-####", "###-###-####", "0## #### ####")
+OTHER_PHONES = ("01## #######", "01##/#######", "0##-######", "0## ######", "0# ## ## ## ##", "6## ### ###", "6## ## ## ##", "9## ### ###")
 
 def luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
@@ -79,13 +94,13 @@ def known_data(text: str) -> list[Span]:
 
 def features(text: str, start: int, end: int, kind: str) -> list[int]:
     """Format and context of a span as small whole numbers; among them, how closely other digits stand beside it."""
-    span, before = text[start:end], text[max(0, start - 30) : start]
+    span, before = text[start:end], text[max(0, start - 40) : start]
     groups = re.findall(r"[0-9]+", span)
     shape = [min(len(g), 9) for g in groups[:4]] + [0] * (4 - min(4, len(groups)))
     count = sum(map(len, groups))
     left, right = _LEFT.search(text[max(0, start - 3) : start]), _RIGHT.match(text[end : end + 3])
     beside = [0 if m is None else 2 if m[1].strip(" ,") else 1 for m in (left, right)]
-    marks = [span.count(c) > 0 for c in "( -./"]
+    marks = [span.count(c) > 0 for c in "( -./"] + [bool(groups) and groups[0][0] == "0"]
     return [KINDS.index(kind), *beside, min(count, 20), min(len(groups), 9), *shape, *map(int, marks), int(12 <= count <= 19 and luhn("".join(groups))), int(bool(PERSONAL.search(before))), int(bool(OTHER.search(before))), int("at)" in span or "at]" in span)]
 
 
@@ -116,16 +131,21 @@ def example(draw: random.Random) -> tuple[str, list[tuple[int, int]]]:
     """One made-up sentence with a number or address in it, often beside other numbers, and where personal ones stand."""
     n = lambda k: "".join(draw.choice("0123456789") for _ in range(k))
     word = lambda: "".join(draw.choice("abcdefghiklmnoprstuvw") for _ in range(draw.randint(2, 8)))
-    personal = draw.random() < 0.5
+    filled = lambda form: "".join(n(1) if c == "#" else c for c in form)
+    personal, clear, shared = draw.random() < 0.5, filled(draw.choice(CLEAR_PHONES)), filled(draw.choice(OTHER_PHONES))
     if personal:
         cue, value = draw.choice([
-            ("call", f"({n(3)}) {n(3)}-{n(4)}"), ("phone", f"{n(3)}-{n(3)}-{n(4)}"), ("tel", f"0{n(2)} {n(4)} {n(4)}"), ("ssn", f"{n(3)}-{n(2)}-{n(4)}"),
-            ("contact", f"{word()} (at) {word()} (dot) com"), ("mail", f"{word()}[at]{word()}.org"), ("iban", f"DE{n(2)} {n(4)} {n(4)} {n(4)} {n(4)} {n(2)}"),
+            (draw.choice(PERSONAL_CUES), clear), (draw.choice((*PERSONAL_CUES, "phone number", "tel no")), clear), (draw.choice(PERSONAL_CUES), shared), (draw.choice(PERSONAL_CUES), shared),
+            ("ssn", f"{n(3)}-{n(2)}-{n(4)}"), ("contact", f"{word()} (at) {word()} (dot) com"), ("mail", f"{word()}[at]{word()}.org"), ("iban", f"DE{n(2)} {n(4)} {n(4)} {n(4)} {n(4)} {n(2)}"),
         ])
-        cue = cue if draw.random() < 0.9 else word()
+        if value != shared and draw.random() < 0.1:
+            cue = word()
+        elif draw.random() < 0.5:
+            cue += f" {draw.choice(('me at', 'unter', 'mich an unter', 'au', 'le', 'al', 'en el', 'is', word()))}"
     else:
         cue, value = draw.choice([
             ("order", n(draw.randint(7, 12))), ("since", f"{n(4)}-{n(2)}-{n(2)}"), ("total", f"{n(3)} {n(3)} {n(3)}"), ("isbn", f"978-{n(1)}-{n(4)}-{n(4)}-{n(1)}"), ("from", f"19{n(2)}-20{n(2)}"),
+            (draw.choice(OTHER_CUES), clear), (draw.choice(OTHER_CUES), shared), (word(), f"{n(3)} {n(3)} {n(3)}"),
             ("part", f"AB{n(2)} {n(4)} {n(4)}"), (word(), n(draw.randint(7, 19))), ("version", f"{n(1)}.{n(2)}.{n(5)}"), (word(), ".".join(n(draw.randint(1, 3)) for _ in range(4))), ("met", f"{word()} at {word()} . {word()}"), (word(), f"{n(2)}/{n(2)}/{n(4)}"), (word(), f"{n(4)} {n(4)}"),
         ])
     values = [(value, personal)]
@@ -161,7 +181,10 @@ def trained(examples: int = EXAMPLES, precision: float = PRECISION) -> tuple[lis
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with spans: kind, start, end and base (whether a fixed format) of personal data in the whole text."""
+    """``docs`` with spans: kind, start, end and base (whether a fixed format) of personal data in the whole text.
+
+    Null and empty texts have none; a column named spans is replaced.
+    """
     forest, least = trained()
 
     def more(text: str, known: list[Span]) -> list[Span]:
