@@ -23,10 +23,10 @@ WINDOW = 20
 SHORTEST = 16
 #: Bits for each character that a window must hold, by character class.
 HEX_BITS, LOWER_BITS, MIXED_BITS, LETTER_BITS = 2.9, 3.6, 3.7, 3.9
-#: A number, a word in one case, or a short run of letters in both.
-_PART = r"([0-9]++|[A-Z]?[a-z]+|[A-Z]+|[A-Za-z]{1,15})"
+#: A number, a short run of letters in any case, or a word in one; matched in one way only, so long lists of parts take linear time.
+_PART = r"(?>[0-9]++|[A-Za-z]{1,15}+(?![A-Za-z])|[A-Z]?[a-z]++|[A-Z]++)"
 #: UUIDs, dates and times, dotted or dashed words and numbers, file paths, words and numbers run together.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-][0-9]{2}([-_]?[0-9]{2}){0,2}([-_][0-9]{1,9})?(Z|[+-][0-9]{2}-?[0-9]{2})?)?", rf"{_PART}([-_/=+]+{_PART})*[-_/=+]*", r"([A-Z]?[a-z]{3,}+|[A-Z]{4,}+|[0-9]++|[-_/=+])+")
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-][0-9]{2}([-_]?[0-9]{2}){0,2}([-_][0-9]{1,9})?(Z|[+-][0-9]{2}-?[0-9]{2})?)?", rf"{_PART}([-_/=+]++{_PART})*+[-_/=+]*", r"([A-Z]?[a-z]{3,}+|[A-Z]{4,}+|[0-9]++|[-_/=+])+")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
