@@ -9,6 +9,7 @@ values brought to the driver are check rows and row counts.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
 
@@ -36,6 +37,11 @@ RAW_TABLE = "raw_requests"
 # the keys a raw version changed, and the raw version a clean version reflects.
 TOUCHED_KEYS = "_touched_keys"
 SOURCE_VERSION = "_raw_version"
+# Inside a refreshed clean version: what it adds to the grouped figures of the one before.
+FIGURES_CHANGE = "_figures_change"
+# The grouped figures behind the reporting tables, and inside each version the clean version they sum up.
+FIGURES_TABLE = "reporting_figures"
+SUMMED_VERSION = "_clean_version"
 CLEAN_TABLE = "clean_requests"
 REPORT_TABLE = "daily_report"
 
@@ -237,35 +243,65 @@ def refresh_clean(
         version, count = rebuild_clean(store, store.read(raw, raw_version), clean, raw_version)
         return version, count, False
     touched = F.broadcast(keys)
-    fresh = clean_rows(store.read(raw, raw_version).join(touched, KEY, "left_semi"))
     previous = store.read(clean, clean_version)
+    # One row per touched key at most, each read for the table and for the change of its figures.
+    fresh = clean_rows(store.read(raw, raw_version).join(touched, KEY, "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    replaced = previous.join(touched, KEY, "left_semi").select(*metrics.ROLLUP_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     candidate = previous.join(touched, KEY, "left_anti").unionByName(fresh).sortWithinPartitions("created_date")
-    check = lambda written: require_refreshed(written, previous, keys)
-    version = store.publish(clean, candidate, check=check, annotate=_mark_source(store, raw_version))
+    mark_source = _mark_source(store, raw_version)
+
+    def annotate(staging: str) -> None:
+        mark_source(staging)
+        metrics.rollup_change(replaced, fresh).coalesce(1).write.parquet(f"{staging}/{FIGURES_CHANGE}")
+
+    try:
+        check = lambda written: require_refreshed(written, previous.count() - replaced.count(), keys)
+        version = store.publish(clean, candidate, check=check, annotate=annotate)
+    finally:
+        fresh.unpersist()
+        replaced.unpersist()
     count = store.read(clean, version).count()
     log.info("clean table %s version %s: %s rows, refreshed for changed keys", clean, version, count)
     return version, count, True
 
 
+def refresh_figures(store: TableStore, clean: str, clean_version: int | None) -> DataFrame:
+    """The grouped figures of a clean version, from those of the version before where it can be.
+
+    They are counts and sums, so a refreshed clean table only adds the
+    change that was recorded with it, and isn't read.  After a full rebuild,
+    or if a version was left out, the figures are counted anew in one scan.
+    """
+    current = store.current_version(FIGURES_TABLE)
+    text = None if current is None else fs.read_text(store.spark, f"{store.path(FIGURES_TABLE, current)}/{SUMMED_VERSION}")
+    summed = json.loads(text) if text else None
+    if summed == [clean, clean_version]:
+        return store.read(FIGURES_TABLE, current)
+    change = f"{store.path(clean, clean_version)}/{FIGURES_CHANGE}"
+    if summed == [clean, clean_version - 1] and fs.exists(store.spark, change):
+        figures = metrics.summed_rollups(store.read(FIGURES_TABLE, current), store.spark.read.parquet(change))
+    else:
+        figures = metrics.reporting_rollup(store.read(clean, clean_version))
+    mark = lambda staging: fs.write_text(store.spark, f"{staging}/{SUMMED_VERSION}", json.dumps([clean, clean_version]))
+    return store.read(FIGURES_TABLE, store.publish(FIGURES_TABLE, figures, annotate=mark))
+
+
 def refresh_reporting(store: TableStore, clean: str = CLEAN_TABLE) -> dict[str, int]:
-    """Rebuild the six reporting tables from one snapshot of the clean table.
+    """Bring the six reporting tables up to one snapshot of the clean table.
 
     The snapshot is a fixed published version; each table is replaced in
-    turn.  The five grouped tables come from one grouping-sets aggregate
-    (one scan of the columns they use, one shuffle), kept while they are
-    written -- it holds one row per ward, type, status and day -- and the
-    map points from a filtered projection.
+    turn.  The five grouped tables are read off ``refresh_figures``, which
+    hold one row per ward, type, status and day, and the map points come
+    from a filtered projection.
     """
-    snapshot = store.read(clean, store.current_version(clean))
-    rollup = metrics.reporting_rollup(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        versions = {}
-        for name, build in REPORTING.items():
-            table = build(snapshot) if name == "geo_points" else metrics.from_rollup(rollup, name)
-            versions[name] = store.publish(name, table)
-        return versions
-    finally:
-        rollup.unpersist()
+    clean_version = store.current_version(clean)
+    snapshot = store.read(clean, clean_version)
+    figures = refresh_figures(store, clean, clean_version)
+    versions = {}
+    for name, build in REPORTING.items():
+        table = build(snapshot) if name == "geo_points" else metrics.from_rollup(figures, name)
+        versions[name] = store.publish(name, table)
+    return versions
 
 
 def publish_report(store: TableStore, day, clean: str = CLEAN_TABLE, name: str = REPORT_TABLE) -> int:

@@ -311,6 +311,45 @@ def test_second_daily_run_refreshes_the_clean_table_incrementally(spark):
     assert spark_rows(store.read("clean_requests")) == spark_rows(clean_rows(store.read("raw_requests")))
 
 
+def test_reporting_tables_follow_the_changes_of_the_clean_table(spark, sf001, monkeypatch):
+    """After several loads, repeated steps and a load without its reporting step, they equal those counted anew."""
+    from requestflow import queries as q
+    from requestflow.operators import metrics
+
+    store = TableStore(spark, os.path.join(fresh(), "tables"))
+    pipeline.backfill(store, q.backfill_records(spark, sf001))
+    pipeline.refresh_clean(store)
+    pipeline.refresh_reporting(store)
+    scans, count_anew = [], metrics.reporting_rollup
+    monkeypatch.setattr(metrics, "reporting_rollup", lambda rows: scans.append(rows.inputFiles()) or count_anew(rows))
+    reads_clean = lambda: sum(any("/clean_requests/" in f for f in files) for files in scans)
+
+    def load(day: str) -> None:
+        daily = q.feed(spark, sf001).where(F.col("landed_file") == f"requests_daily_2024-04-{day}.json")
+        pipeline.apply_batch(store, daily.select(*RAW_COLUMNS))
+        assert pipeline.refresh_clean(store)[2]
+
+    def check() -> None:
+        for name, build in pipeline.REPORTING.items():
+            assert spark_rows(store.read(name)) == spark_rows(build(store.read("clean_requests"))), name
+
+    for day in ("12", "15", "16"):
+        load(day)
+        scans.clear()
+        pipeline.refresh_reporting(store)
+        assert not scans
+    check()
+    pipeline.refresh_reporting(store)
+    assert not scans
+    check()
+    load("17")
+    load("18")
+    scans.clear()
+    pipeline.refresh_reporting(store)
+    assert reads_clean() == 1
+    check()
+
+
 def test_a_truncated_landed_file_fails_the_load_and_leaves_the_table(spark):
     base = fresh()
     landing = landing_with_files(base)
