@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from requestflow.operators import areas
 from requestflow.operators.areas import EARTH_RADIUS_M, recovered_areas
 
 COLUMNS = "sr_number string, latitude double, longitude double, ward string, zip_code string"
@@ -47,3 +48,15 @@ def test_requests_without_a_position_or_a_source(spark):
     assert [(r.sr_number, r.area, r.value, r.source_sr_number) for r in got] == [("A", "ward", "7", "E")]
     assert abs(got[0].distance_m - math.pi * EARTH_RADIUS_M) < 1
     assert recovered_areas(clean.limit(0), ["ward", "zip_code"]).count() == 0
+
+
+def test_close_requests_leave_few_cubes_to_look_into(spark):
+    near = lambda n: 41.8 + n * 1e-6  # steps of 11 cm
+    sources = [(near(i), -87.6 + j * 1e-6, 1) for i in range(0, 60, 2) for j in range(60)]
+    cubes = areas._Cubes(spark.createDataFrame(sources, "latitude double, longitude double, areas int"))
+    assert cubes.smallest > areas.SMALL
+    level = cubes.smallest - areas.STEP
+    wanted = spark.createDataFrame([(1, near(i), -87.59997) for i in range(11, 49, 2)], "area int, latitude double, longitude double")
+    around = areas._cubes_around(areas._reached(wanted, cubes, level), level)
+    assert 19 <= around.count() < 19 * 14
+    assert areas._narrowed(around, cubes, level).count() < 19 * 27
