@@ -2,7 +2,8 @@
 
 A duplicate names its parent, which may be a duplicate itself.  Every round
 doubles how far each request looks along its chain, so a chain of any length
-takes a logarithmic number of joins.
+takes a logarithmic number of joins.  They are merge joins: broadcasts would
+take the links through the driver once a round.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     steps = stored(links.select("node", F.col("parent").alias("end"), F.col("node").alias("low"), F.lit(False).alias("done")), "chains")
     reach, before = 1, None
     while (open_ := steps.where("not done").count()) and (open_ != before or reach < open_):
-        further = steps.select(F.col("node").alias("end"), F.struct("end", "low", "done").alias("next"))
+        further = steps.select(F.col("node").alias("end"), F.struct("end", "low", "done").alias("next")).hint("merge")
         moved = steps.where("not done").join(further, "end", "left").select(
             "node",
             F.coalesce("next.end", "end").alias("end"),
@@ -37,7 +38,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         reach, before = 2 * reach, open_
     # What is still open runs in loops: "end" lies on the loop, and its own "low" has seen all of it.
     loops = steps.where("not done")
-    smallest = loops.select(F.col("node").alias("end"), F.col("low").alias("first"))
+    smallest = loops.select(F.col("node").alias("end"), F.col("low").alias("first")).hint("merge")
     return steps.where("done").select("node", "end").union(loops.join(smallest, "end").select("node", "first"))
 
 
@@ -49,7 +50,7 @@ def duplicate_incidents(clean: DataFrame) -> DataFrame:
     """
     requests = stored(clean.select(KEY, PARENT, CREATED, CLOSED), "reports")
     ends = chain_ends(requests.where(F.col(PARENT).isNotNull()).select(F.col(KEY).alias("node"), F.col(PARENT).alias("parent")))
-    placed = requests.join(ends.withColumnRenamed("node", KEY), KEY, "left")
+    placed = requests.join(ends.withColumnRenamed("node", KEY).hint("merge"), KEY, "left")
     return placed.groupBy(F.coalesce("end", KEY).alias("incident_number")).agg(
         F.count(F.lit(1)).alias("request_count"),
         F.count_if(F.col(CLOSED).isNull()).alias("open_count"),

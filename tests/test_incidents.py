@@ -40,3 +40,8 @@ def test_changes_of_a_request_over_several_loads(spark):
         (day(3), "removed", "Completed", None),
         (day(5), "added", None, "Open"),
     ]
+
+
+def test_links_are_not_broadcast(spark):
+    ends = chain_ends(spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "x")], "node string, parent string"))
+    assert "Broadcast" not in ends._jdf.queryExecution().executedPlan().toString()
