@@ -23,8 +23,8 @@ def is_backfill_file() -> Column:
     return F.col(LANDED_FILE).startswith(BACKFILL_PREFIX) & F.col(LANDED_FILE).endswith(LANDING_SUFFIX)
 
 
-def loaded_rows(feed: DataFrame) -> DataFrame:
-    """Every key of every load with its clean row before and after, null where there is none.
+def loaded_rows(feed: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
+    """Every key of every load with ``columns`` of its clean row before and after, null where there is none.
 
     ``feed`` holds the landed rows.  The backfill comes first and has a null
     file, then come the daily files in landing order.
@@ -36,7 +36,7 @@ def loaded_rows(feed: DataFrame) -> DataFrame:
     placed = keyed.withColumns({LANDED_AT: F.when(daily, F.col(LANDED_AT)), LANDED_FILE: F.when(daily, F.col(LANDED_FILE))})
     states = clean_projection(top_per_key(placed, [KEY, LANDED_FILE], newest), keep=(LANDED_AT, LANDED_FILE))
 
-    row = F.when(F.col(CREATED).isNotNull(), F.struct(*CLEAN_COLUMNS))
+    row = F.when(F.col(CREATED).isNotNull(), F.struct(*columns))
     loads = Window.partitionBy(KEY).orderBy(F.col(LANDED_AT).asc_nulls_first(), F.col(LANDED_FILE).asc_nulls_first())
     return states.select(KEY, LANDED_AT, LANDED_FILE, row.alias("after")).withColumn("before", F.lag("after").over(loads))
 

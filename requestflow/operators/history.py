@@ -13,6 +13,8 @@ from requestflow.operators.filters import is_daily_file
 from requestflow.schema import CLEAN_COLUMNS, KEY, LANDED_AT, LANDED_FILE, VERSION
 
 STATE_COLUMNS = tuple(c for c in CLEAN_COLUMNS if c not in (KEY, VERSION))
+#: All that the grouped tables need of a clean row.
+_GROUPED = ("ward", "sr_type", "status", "created_date", "closed_date")
 _FIGURES = ("n", "still_open", "closed_n", "closed_days")
 
 
@@ -62,8 +64,8 @@ def group_changes(feed: DataFrame) -> DataFrame:
     status and creation date, and puts the new one in.  So the work is that
     of the loaded rows, not of the table that they change.
     """
-    side = lambda name, sign: F.when(F.col(name).isNotNull(), F.struct(F.lit(sign).alias("sign"), *[F.col(f"{name}.{c}") for c in ("ward", "sr_type", "status", "created_date", "closed_date")]))
-    moved = loaded_rows(feed).select(LANDED_FILE, F.explode(F.array_compact(F.array(side("before", -1), side("after", 1)))).alias("r")).select(LANDED_FILE, "r.*")
+    side = lambda name, sign: F.when(F.col(name).isNotNull(), F.struct(F.lit(sign).alias("sign"), *[F.col(f"{name}.{c}") for c in _GROUPED]))
+    moved = loaded_rows(feed, _GROUPED).select(LANDED_FILE, F.explode(F.array_compact(F.array(side("before", -1), side("after", 1)))).alias("r")).select(LANDED_FILE, "r.*")
     closed = F.col("closed_date").isNotNull()
     signed = moved.select(
         LANDED_FILE,

@@ -113,3 +113,12 @@ def test_sketches_profile_any_files(spark, sf001):
         keys = r.total_records - by_file[r.landed_file].duplicate_count
         assert abs(r.approx_distinct_keys - keys) <= max(1, 0.04 * keys)
     assert tuple(profile_from_sketches(sketches.limit(0)).first()) == (0, 0, 0, 0, 0)
+
+
+def test_figures_carry_only_the_columns_that_they_need(spark):
+    from requestflow.operators.history import group_changes
+    from requestflow.schema import FEED_SCHEMA
+
+    plan = group_changes(spark.createDataFrame([], FEED_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "lag(" in line]
+    assert windows and not any("street_address" in line for line in plan.splitlines() if "named_struct" in line or "struct(" in line)
