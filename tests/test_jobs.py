@@ -100,6 +100,15 @@ def test_daily_load_checks_upserts_and_archives(spark):
     assert store.current_version("raw_requests") == version
 
 
+@pytest.mark.parametrize("buckets", [None, ("sr_number", 2)])
+def test_published_tables_are_written_with_zstd(spark, buckets):
+    store = TableStore(spark, os.path.join(fresh(), "tables"))
+    version = store.publish("raw_requests", spark.createDataFrame(BACKFILL, RAW_SCHEMA), buckets=buckets)
+    files = [f for f in os.listdir(store.path("raw_requests", version)) if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert streets(store.read("raw_requests")) == ["bf-A", "bf-A", "bf-B", "bf-null"]
+
+
 def test_clean_gate_rejects_repeated_keys_and_keeps_published_table(spark):
     store = TableStore(spark, os.path.join(fresh(), "tables"))
     good = spark.createDataFrame([record("A", created="01-10T09:00", modified="01-10T09:00")], RAW_SCHEMA)
